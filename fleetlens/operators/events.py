@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.schemas import EVENT_FIELD_KINDS, EVENT_FIELDS, EVENT_SCHEMA
 
-# Largest |epoch seconds| whose microseconds fit a timestamp.
-_MAX_EPOCH_SECONDS = 9_223_372_036_854
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the range of
+# Spark's timestamp type.  A payload time outside it (such as milliseconds
+# written where seconds belong) has no event time.
+MIN_EPOCH_SECONDS = -62_135_596_800
+MAX_EPOCH_SECONDS = 253_402_300_799
 
 
 def message_text(value: str | Column = "value") -> Column:
@@ -26,20 +29,31 @@ def message_text(value: str | Column = "value") -> Column:
 
 
 def event_time(seconds: str | Column = "timestamp") -> Column:
-    """Event time from the payload's epoch seconds (not the record's own timestamp)."""
+    """Event time from the payload's epoch seconds (not the record's own timestamp).
+
+    NULL when the seconds fall outside the timestamp range (years 1 to 9999).
+    """
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.when(F.abs(s) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(s))
+    return F.when(s.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def decode_events(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per record: ``keep`` columns, the ten decoded fields and pickup_datetime.
 
-    Works on batch and streaming frames.  Undecodable records still give a row.
+    A field is taken only when its JSON kind fits (integers for ids, counts and
+    times; any number for amounts; strings for labels), so ``"3"`` is no count
+    and a number is no zone.  Works on batch and streaming frames; undecodable
+    records still give a row.
     """
-    parsed = F.from_json(message_text(column), EVENT_SCHEMA)
-    return (df.select(*keep, parsed.alias("e"))
-            .select(*keep, *[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS])
-            .withColumn("pickup_datetime", event_time("timestamp")))
+    parsed = df.select(*keep, F.try_parse_json(message_text(column)).alias("__v"))
+    v = F.col("__v")
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    fields = []
+    for f in EVENT_SCHEMA.fields:
+        kind = _kind(v, f.name)
+        fits = is_object & kind_matches(kind, EVENT_FIELD_KINDS[f.name])
+        fields.append(F.when(fits, F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString())).alias(f.name))
+    return parsed.select(*keep, *fields).withColumn("pickup_datetime", event_time("timestamp"))
 
 
 def with_event_time(df: DataFrame, column: str = "timestamp") -> DataFrame:
