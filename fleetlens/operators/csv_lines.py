@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.events import computed_once
 from fleetlens.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -68,18 +69,21 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     ``bad_value``.  Skipped lines (empty or header) do not appear.
     """
     text = cleaned_line("line")
-    staged = (lines.select("file_name", "line_number", "line", text.alias("__text"))
-              .where((F.col("__text") != "") & (F.col("__text") != HEADER))
-              .withColumn("__fields", split_fields(F.col("__text"))))
+    kept = lines.select("file_name", "line_number", "line", text.alias("__text")) \
+        .where((F.col("__text") != "") & (F.col("__text") != HEADER))
+    fields = F.col("__fields")
+    split = computed_once(kept, [F.col("file_name"), F.col("line_number"), F.col("line"),
+                                 split_fields(F.col("__text")).alias("__fields")])
+    count_ok = F.size(fields) == len(TRIP_COLUMNS)
     typed, ok = [], F.lit(True)
     for i, name in enumerate(TRIP_COLUMNS):
-        value, parses = parse_field(field_value(F.col("__fields")[i]), name)
-        typed.append(value.alias(name))
+        value, parses = parse_field(field_value(fields[i]), name)
+        typed.append(F.when(count_ok, value).alias(name))
         ok = ok & parses
-    count_ok = F.size("__fields") == len(TRIP_COLUMNS)
     status = F.when(~count_ok, F.lit("field_count")).when(~ok, F.lit("bad_value")).otherwise(F.lit("accepted"))
-    return staged.select("file_name", "line_number", "line", status.alias("status"),
-                         *[F.when(count_ok, c).alias(n) for c, n in zip(typed, TRIP_COLUMNS)])
+    checked = computed_once(split, [F.col("file_name"), F.col("line_number"), F.col("line"),
+                                    status.alias("status"), *typed])
+    return checked
 
 
 def accepted_trips(parsed: DataFrame) -> DataFrame:

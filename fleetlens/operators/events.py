@@ -21,6 +21,19 @@ MIN_EPOCH_SECONDS = -62_135_596_800
 MAX_EPOCH_SECONDS = 253_402_300_799
 
 
+def computed_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Computes ``columns`` in one projection and keeps later filters from re-computing them.
+
+    Spark pushes filters below projections by inlining the projected
+    expressions; for an expensive parse that means re-running it inside the
+    filter (and, in conditional branches, once per reference).  The computed
+    columns pass through a one-row generator, below which predicates on them
+    are not pushed, so each expression runs exactly once per row.
+    """
+    projected = df.select(*columns)
+    return projected.select(F.inline(F.array(F.struct(*[F.col(c) for c in projected.columns]))))
+
+
 def message_text(value: str | Column = "value") -> Column:
     """The value as text when it is valid UTF-8 that ends like a JSON object, else NULL."""
     v = F.col(value) if isinstance(value, str) else value
@@ -45,7 +58,7 @@ def decode_events(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
     and a number is no zone.  Works on batch and streaming frames; undecodable
     records still give a row.
     """
-    parsed = df.select(*keep, F.try_parse_json(message_text(column)).alias("__v"))
+    parsed = computed_once(df, [*[F.col(k) for k in keep], F.try_parse_json(message_text(column)).alias("__v")])
     v = F.col("__v")
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     fields = []
@@ -53,7 +66,8 @@ def decode_events(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
         kind = _kind(v, f.name)
         fits = is_object & kind_matches(kind, EVENT_FIELD_KINDS[f.name])
         fields.append(F.when(fits, F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString())).alias(f.name))
-    return parsed.select(*keep, *fields).withColumn("pickup_datetime", event_time("timestamp"))
+    decoded = computed_once(parsed, [*[F.col(k) for k in keep], *fields])
+    return decoded.withColumn("pickup_datetime", event_time("timestamp"))
 
 
 def with_event_time(df: DataFrame, column: str = "timestamp") -> DataFrame:
@@ -94,14 +108,16 @@ def field_kinds(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()
     else the variant kind (``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``STRING``...).
     ``__extra`` tells whether the object holds fields outside the ten.
     """
-    text = message_text(column)
-    v = F.try_parse_json(text)
+    parsed = computed_once(df, [*[F.col(k) for k in keep], F.col(column),
+                                F.try_parse_json(message_text(column)).alias("__v")])
+    v = F.col("__v")
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    cols = [*keep, F.col(column), is_object.alias("__object")]
+    cols = [*[F.col(k) for k in keep], F.col(column), is_object.alias("__object")]
     cols += [_kind(v, f).alias(f"{f}__kind") for f in EVENT_FIELDS]
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
-    cols.append((F.size(F.array_except(F.json_object_keys(text), known)) > 0).alias("__extra"))
-    return df.select(*cols)
+    keys = F.when(is_object, F.json_object_keys(v.cast("string")))
+    cols.append(F.coalesce(F.size(F.array_except(keys, known)) > 0, F.lit(False)).alias("__extra"))
+    return computed_once(parsed, cols)
 
 
 def undecodable_messages(df: DataFrame) -> DataFrame:
