@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import TRIP_COLUMNS
@@ -42,3 +42,50 @@ def inject_defects(df: DataFrame, rate: float = 0.05, seed: int = 42, share: flo
         "trip_distance": F.when(F.col("defect") == "zero_distance", F.lit(0.0)).otherwise(F.col("trip_distance")),
         "fare_amount": F.when(F.col("defect") == "negative_fare", F.lit(-5.0)).otherwise(F.col("fare_amount")),
     })
+
+
+# Pickup zones and payment labels of the generated trips.
+ZONES = ["Manhattan", "Brooklyn", "Queens", "Bronx", "Staten Island"]
+PAYMENT_TYPES = ["Credit card", "Cash", "No charge", "Dispute"]
+
+
+def synthesize_trips(spark: SparkSession, rows: int = 50000, seed: int = 42, defect_rate: float = 0.05,
+                     start: str = "2024-01-01 00:00:00", span_days: int = 30) -> DataFrame:
+    """A 12-column trips table of any size, generated on the executors.
+
+    Pickups are uniform over ``span_days`` days, trips last 5 minutes to 2 hours,
+    zones and payment types are uniform, Manhattan pickups are shorter and
+    cheaper, tips go with card payments only (10-25% of the fare), one trip in
+    ten pays tolls, and the total adds a surcharge.  Draws hash the row number
+    with the seed, so the table does not depend on partitioning.  Defects are
+    then injected at ``defect_rate``.
+    """
+    def u(salt: str, low: float, high: float) -> Column:
+        return F.lit(low) + uniform_draw(seed, salt, ["id"]) * F.lit(high - low)
+
+    def pick(salt: str, values: list[str]) -> Column:
+        idx = F.floor(uniform_draw(seed, salt, ["id"]) * len(values)).cast("int") + 1
+        return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+
+    base = F.to_timestamp(F.lit(start))
+    manhattan = F.col("pickup_zone") == "Manhattan"
+    trips = (
+        spark.range(rows)
+        .withColumn("pickup_datetime", F.timestamp_add("SECOND", F.floor(u("pickup", 0, span_days * 86400)).cast("int"), base))
+        .withColumn("dropoff_datetime", F.timestamp_add("SECOND", F.floor(u("length", 300, 7201)).cast("int"),
+                                                        F.col("pickup_datetime")))
+        .withColumn("pickup_zone", pick("zone", ZONES))
+        .withColumn("dropoff_zone", pick("dropoff", ZONES))
+        .withColumn("passenger_count", F.floor(u("passengers", 1, 7)).cast("int"))
+        .withColumn("trip_distance", F.round(F.when(manhattan, u("distance", 0.5, 5.0)).otherwise(u("distance", 1.0, 15.0)), 2))
+        .withColumn("fare_amount", F.round(F.when(manhattan, u("fare", 8.0, 35.0)).otherwise(u("fare", 6.0, 55.0)), 2))
+        .withColumn("payment_type", pick("payment", PAYMENT_TYPES))
+        .withColumn("tip_amount", F.when(F.col("payment_type") == "Credit card",
+                                         F.round(F.col("fare_amount") * u("tip", 0.10, 0.25), 2)).otherwise(F.lit(0.0)))
+        .withColumn("tolls_amount", F.when(uniform_draw(seed, "has_tolls", ["id"]) < 0.1,
+                                           F.round(u("tolls", 2.0, 8.0), 2)).otherwise(F.lit(0.0)))
+        .withColumn("total_amount", F.round(F.col("fare_amount") + F.col("tip_amount") + F.col("tolls_amount")
+                                            + u("surcharge", 0.5, 2.5), 2))
+        .withColumn("trip_id", F.col("id") + 100000)
+    )
+    return inject_defects(trips.select(*TRIP_COLUMNS), rate=defect_rate, seed=seed).drop("defect")

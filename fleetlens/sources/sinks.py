@@ -13,7 +13,7 @@ from fleetlens.schemas import TRIP_TOPIC
 
 # CSV options that keep text exactly as written (Spark trims blanks on write by default).
 _CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                     "escape": '"'}
+                     "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:

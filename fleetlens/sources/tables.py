@@ -18,16 +18,30 @@ def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(table_path(data_dir, "trip_records"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer splits than there are cores.
+
+    Parsing JSON messages or CSV lines costs CPU per row; an input stored as one
+    large row group would otherwise be parsed by a single task.  Large inputs
+    come in many splits and pass through unchanged, so they pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the trip event topic as a bounded table (Kafka source layout)."""
     ensure_utc(spark)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "trip_messages"))
+    return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "trip_messages")))
 
 
 def read_trip_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines of exported trip CSV files: file_name, line_number, line."""
     ensure_utc(spark)
-    return spark.read.schema(EXPORT_LINE_SCHEMA).parquet(table_path(data_dir, "trip_export_lines"))
+    return spread_small_input(
+        spark.read.schema(EXPORT_LINE_SCHEMA).parquet(table_path(data_dir, "trip_export_lines")))
 
 
 def stream_trip_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -42,3 +56,24 @@ def stream_trip_messages(spark: SparkSession, data_dir: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(data_dir)
+
+
+def read_trips_csv(spark: SparkSession, path: str, infer: bool = False,
+                   corrupt_column: str | None = None) -> DataFrame:
+    """Reads header CSV trip files.
+
+    By default the 12 columns are declared, which saves the extra pass that type
+    inference costs and keeps types stable; ``infer=True`` infers them from the
+    values instead.  With ``corrupt_column``, lines that do not fit the declared
+    schema keep their text in that column instead of failing the read.
+    """
+    ensure_utc(spark)
+    reader = spark.read.option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+    if infer:
+        return reader.option("inferSchema", "true").csv(path)
+    schema = TRIP_SCHEMA
+    if corrupt_column:
+        from pyspark.sql import types as T
+        schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField(corrupt_column, T.StringType(), True)])
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
+    return reader.schema(schema).csv(path)

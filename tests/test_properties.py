@@ -212,3 +212,29 @@ def test_outliers_match_brute_force(spark):
     mad = float(np.median([abs(f - med) for f in fares]))
     want = {r[0] for r in rows if abs((r[7] - med) / mad) > 5}
     assert got == want == {6}
+
+
+def test_generated_trips_ranges_and_defects(spark):
+    trips = synth.synthesize_trips(spark, rows=20000, seed=3)
+    again = synth.synthesize_trips(spark, rows=20000, seed=3).repartition(5)
+    assert _sorted(trips.groupBy("pickup_zone").count()) == _sorted(again.groupBy("pickup_zone").count())
+    r = trips.agg(F.count("*").alias("n"), F.countDistinct("trip_id").alias("ids"),
+                  F.min("passenger_count").alias("pmin"), F.max("passenger_count").alias("pmax"),
+                  F.max("fare_amount").alias("fmax"),
+                  F.min(F.unix_seconds("dropoff_datetime") - F.unix_seconds("pickup_datetime")).alias("dmin"),
+                  F.count_if(F.col("fare_amount") == -5.0).alias("neg")).first()
+    assert r.n == r.ids == 20000 and r.pmin == 0 and r.pmax == 6 and r.fmax <= 55.0 and r.dmin >= 300
+    assert 0 < r.neg < 400
+    assert trips.where((F.col("payment_type") != "Credit card") & (F.col("tip_amount") != 0)).count() == 0
+
+
+def test_csv_file_reader_declared_and_inferred(spark, scratch):
+    from fleetlens.sources.sinks import write_report_csv
+    from fleetlens.sources.tables import read_trips_csv
+    trips = boundary_trips(spark).where(F.col("trip_id").isNotNull() & ~F.isnan("fare_amount"))
+    write_report_csv(trips, f"{scratch}/csv")
+    declared = read_trips_csv(spark, f"{scratch}/csv")
+    assert declared.schema == trips.schema
+    assert _sorted(declared) == _sorted(trips)
+    inferred = read_trips_csv(spark, f"{scratch}/csv", infer=True)
+    assert dict(inferred.dtypes)["fare_amount"] == "double" and dict(inferred.dtypes)["trip_id"] == "int"
