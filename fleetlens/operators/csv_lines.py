@@ -66,24 +66,27 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every non-skipped line with ``status`` ("accepted" or a rejection reason) and typed fields.
 
     Rejection reasons: ``field_count`` when the field count is not 12, else
-    ``bad_value``.  Skipped lines (empty or header) do not appear.
+    ``bad_value``.  Skipped lines (empty or header) do not appear.  Three
+    projections, each computed once per line: split and unquote, parse each
+    field, then judge the line.
     """
     text = cleaned_line("line")
     kept = lines.select("file_name", "line_number", "line", text.alias("__text")) \
         .where((F.col("__text") != "") & (F.col("__text") != HEADER))
-    fields = F.col("__fields")
-    split = computed_once(kept, [F.col("file_name"), F.col("line_number"), F.col("line"),
-                                 split_fields(F.col("__text")).alias("__fields")])
-    count_ok = F.size(fields) == len(TRIP_COLUMNS)
-    typed, ok = [], F.lit(True)
+    ids = [F.col("file_name"), F.col("line_number"), F.col("line")]
+    texts = computed_once(kept, ids + [F.transform(split_fields(F.col("__text")), field_value).alias("__texts")])
+    parsed_cols, checks = [], []
     for i, name in enumerate(TRIP_COLUMNS):
-        value, parses = parse_field(field_value(fields[i]), name)
-        typed.append(F.when(count_ok, value).alias(name))
-        ok = ok & parses
-    status = F.when(~count_ok, F.lit("field_count")).when(~ok, F.lit("bad_value")).otherwise(F.lit("accepted"))
-    checked = computed_once(split, [F.col("file_name"), F.col("line_number"), F.col("line"),
-                                    status.alias("status"), *typed])
-    return checked
+        value, parses = parse_field(F.get(F.col("__texts"), i), name)
+        parsed_cols.append(value.alias(name))
+        checks.append(parses.alias(f"__ok{i}"))
+    typed = computed_once(texts, ids + [F.size("__texts").alias("__n")] + parsed_cols + checks)
+    count_ok = F.col("__n") == len(TRIP_COLUMNS)
+    all_ok = F.lit(True)
+    for i in range(len(TRIP_COLUMNS)):
+        all_ok = all_ok & F.col(f"__ok{i}")
+    status = F.when(~count_ok, F.lit("field_count")).when(~all_ok, F.lit("bad_value")).otherwise(F.lit("accepted"))
+    return typed.select(*ids, status.alias("status"), *[F.when(count_ok, F.col(n)).alias(n) for n in TRIP_COLUMNS])
 
 
 def accepted_trips(parsed: DataFrame) -> DataFrame:
@@ -105,13 +108,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     aggregation over one scan.
     """
     text = cleaned_line("line")
-    fields = (lines.select(text.alias("__text"))
-              .where((F.col("__text") != "") & (F.col("__text") != HEADER))
-              .select(split_fields(F.col("__text")).alias("__fields"))
-              .where(F.size("__fields") == len(TRIP_COLUMNS)))
+    kept = lines.select(text.alias("__text")).where((F.col("__text") != "") & (F.col("__text") != HEADER))
+    fields = computed_once(kept, [F.transform(split_fields(F.col("__text")), field_value).alias("__fields")]) \
+        .where(F.size("__fields") == len(TRIP_COLUMNS))
     aggs = []
     for i, name in enumerate(TRIP_COLUMNS):
-        v = field_value(F.col("__fields")[i])
+        v = F.get(F.col("__fields"), i)
         is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()
         is_long = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
         is_double = v.rlike(DECIMAL_PATTERN) & v.try_cast("double").isNotNull()

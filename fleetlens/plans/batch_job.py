@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,17 @@ POPULAR_ROUTES = "popular_routes"
 PROFILE = "profile"
 
 
+def run_concurrently(steps: list[Callable[[], None]], workers: int = 4) -> None:
+    """Runs independent Spark jobs from several threads so their small stages overlap.
+
+    Spark's scheduler accepts jobs from many threads at once; a small job alone
+    leaves most executors idle.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def profile(raw: DataFrame, profile_dir: str) -> dict[str, DataFrame]:
     """Shape, schema, column statistics, missing values and anomaly counts of the raw table.
 
@@ -36,8 +50,7 @@ def profile(raw: DataFrame, profile_dir: str) -> dict[str, DataFrame]:
         "null_profile": profiling.nulls_from(wide, raw.schema),
         "anomaly_audit": wide.select(*profiling.AUDIT_RULES),
     }
-    for name, df in tables.items():
-        write_parquet(df, f"{profile_dir}/{name}")
+    run_concurrently([lambda n=name, df=df: write_parquet(df, f"{profile_dir}/{n}") for name, df in tables.items()])
     return {name: spark.read.parquet(f"{profile_dir}/{name}") for name in tables}
 
 
@@ -55,9 +68,11 @@ def run_batch(trips: DataFrame, output_dir: str, max_fare: float = 500.0, route_
     profiles = profile(raw, f"{output_dir}/{PROFILE}")
     write_parquet(cleaning.clean_trips(raw, max_fare), f"{output_dir}/{CLEAN_DATA}")
     clean = spark.read.parquet(f"{output_dir}/{CLEAN_DATA}").select(*CLEAN_COLUMNS)
-    write_report_csv(reports.zone_summary(clean), f"{output_dir}/{ZONE_ANALYSIS}")
-    write_report_csv(reports.payment_summary(clean), f"{output_dir}/{PAYMENT_ANALYSIS}")
-    write_report_csv(reports.top_routes(clean, route_limit), f"{output_dir}/{POPULAR_ROUTES}")
+    run_concurrently([
+        lambda: write_report_csv(reports.zone_summary(clean), f"{output_dir}/{ZONE_ANALYSIS}"),
+        lambda: write_report_csv(reports.payment_summary(clean), f"{output_dir}/{PAYMENT_ANALYSIS}"),
+        lambda: write_report_csv(reports.top_routes(clean, route_limit), f"{output_dir}/{POPULAR_ROUTES}"),
+    ])
     original = profiles["table_shape"].select(F.col("row_count").alias("original_records"),
                                               F.lit(0).cast("long").alias("clean_records"))
     kept = clean.agg(F.lit(0).cast("long").alias("original_records"),

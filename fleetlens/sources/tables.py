@@ -12,12 +12,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trips table, 12 declared columns."""
-    ensure_utc(spark)
-    return spark.read.schema(TRIP_SCHEMA).parquet(table_path(data_dir, "trip_records"))
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spreads an input that arrives in fewer splits than there are cores.
 
@@ -31,6 +25,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips table, 12 declared columns."""
+    ensure_utc(spark)
+    return spark.read.schema(TRIP_SCHEMA).parquet(table_path(data_dir, "trip_records"))
+
+
 def read_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the trip event topic as a bounded table (Kafka source layout)."""
     ensure_utc(spark)
