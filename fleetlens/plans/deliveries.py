@@ -3,6 +3,7 @@
 Layout below the table folder::
 
     rows/delivery=<id>/pickup_date=<date>/part-*.parquet   rows new in that delivery
+    _staging/delivery=<id>/                                 the delivery's clean rows, before the merge
     _deliveries/<id>                                        commit marker, names the file
 
 A delivery counts only once its marker exists, and the marker is written after
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import cleaning
 from fleetlens.operators.csv_lines import accepted_trips, parse_export_lines
 from fleetlens.schemas import CLEAN_COLUMNS, TRIP_COLUMNS
-from fleetlens.sources.sinks import list_children, path_exists, write_marker
+from fleetlens.sources.sinks import list_children, partition_filter, path_exists, write_marker
 
 
 def delivery_id(file_name: str) -> str:
@@ -49,12 +50,18 @@ def load_delivery(spark: SparkSession, lines: DataFrame, table: str, file_name:
     if did in loaded_deliveries(spark, table):
         return False
     parsed = parse_export_lines(lines.where(F.col("file_name") == file_name))
-    rows = (cleaning.clean_trips(accepted_trips(parsed).select(*TRIP_COLUMNS))
-            .withColumn("pickup_date", F.to_date("pickup_datetime")))
+    staged = f"{table}/_staging/delivery={did}"
+    (cleaning.clean_trips(accepted_trips(parsed).select(*TRIP_COLUMNS))
+     .withColumn("pickup_date", F.to_date("pickup_datetime")).write.mode("overwrite").parquet(staged))
+    rows = spark.read.parquet(staged)
     existing = read_clean_table(spark, table)
     if existing is not None:
-        dates = rows.select("pickup_date").distinct()
-        existing = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_semi")
+        pruned = partition_filter(rows, "pickup_date")
+        if pruned is not None:
+            existing = existing.where(pruned)
+        else:
+            dates = rows.select("pickup_date").distinct()
+            existing = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_semi")
         same = None
         for c in TRIP_COLUMNS:
             cond = rows[c].eqNullSafe(existing[c])

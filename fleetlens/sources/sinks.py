@@ -141,6 +141,22 @@ def write_kafka(df: DataFrame, servers: str = "localhost:9092", topic: str = TRI
     return None
 
 
+def partition_filter(changes: DataFrame, column: str, limit: int = 10_000):
+    """A static filter on the partition values present in ``changes``, or None past ``limit``.
+
+    Spark's dynamic partition pruning does not fire for a semi-join against a
+    small change set, so the distinct partition values (a handful of dates per
+    micro-batch or delivery) are read first and turned into a literal filter
+    that prunes partitions at planning time.
+    """
+    values = [r[0] for r in changes.select(column).distinct().limit(limit + 1).collect()]
+    if len(values) > limit:
+        return None
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    return cond | F.col(column).isNull() if len(present) < len(values) else cond
+
+
 def merge_into_table(batch: DataFrame, table: str, keys: list[str], partition_col: str, staging: str) -> None:
     """Upserts ``batch`` into a Parquet table by ``keys``, rewriting only touched partitions.
 
@@ -155,8 +171,12 @@ def merge_into_table(batch: DataFrame, table: str, keys: list[str], partition_co
     changes = spark.read.parquet(f"{staging}/changes")
     if path_exists(spark, table):
         old = spark.read.schema(changes.schema).parquet(table)
-        touched = changes.select(partition_col).distinct()
-        old = old.join(touched, old[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        pruned = partition_filter(changes, partition_col)
+        if pruned is not None:
+            old = old.where(pruned)
+        else:
+            touched = changes.select(partition_col).distinct()
+            old = old.join(touched, old[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
         cond = None
         for k in keys:
             c = old[k].eqNullSafe(changes[k])
