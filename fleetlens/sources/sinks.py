@@ -41,7 +41,7 @@ def write_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Reads a report stored by :func:`write_report_csv` with its declared schema."""
-    return spark.read.schema(schema).options(**_CSV_TEXT_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_CSV_TEXT_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
