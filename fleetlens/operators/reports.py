@@ -189,3 +189,37 @@ def label_variants(trips: DataFrame, columns: tuple[str, ...] = ("pickup_zone",
         .where(F.col("spellings") >= 2)
         .select("column_name", "raw_value", "normalized_value", "rows")
     )
+
+
+def route_flow_balance(clean: DataFrame) -> DataFrame:
+    """Per unordered pair of different known zones: trips each way and the net flow.
+
+    zone_a is the smaller name by code point.  One aggregation keyed by the
+    ordered pair, so both directions meet in one group without a self-join.
+    """
+    a, b = F.col("pickup_zone"), F.col("dropoff_zone")
+    pairs = clean.where(a.isNotNull() & b.isNotNull() & (a != b)).select(
+        F.least(a, b).alias("zone_a"), F.greatest(a, b).alias("zone_b"), (a < b).alias("a_to_b"))
+    return (pairs.groupBy("zone_a", "zone_b")
+            .agg(F.count_if("a_to_b").cast("long").alias("trips_a_to_b"),
+                 F.count_if(~F.col("a_to_b")).cast("long").alias("trips_b_to_a"))
+            .withColumn("net_flow", F.col("trips_a_to_b") - F.col("trips_b_to_a")))
+
+
+def payment_mix_by_hour(clean: DataFrame) -> DataFrame:
+    """Per UTC hour of day and normalized payment label: trips and their share of the hour (%).
+
+    Counted per raw label first, so only distinct spellings are normalized; the
+    share is rounded half-up to 2 dp from the exact quotient.
+    """
+    from pyspark.sql import Window
+
+    from fleetlens.functions.exact import half_up_percent
+
+    per_raw = (clean.where(F.col("pickup_datetime").isNotNull())
+               .groupBy(F.hour("pickup_datetime").alias("pickup_hour"), "payment_type")
+               .agg(F.count(F.lit(1)).alias("trips")))
+    per_label = (per_raw.withColumn("payment_type", normalized_payment_label("payment_type"))
+                 .groupBy("pickup_hour", "payment_type").agg(F.sum("trips").cast("long").alias("trips")))
+    hour_total = F.sum("trips").over(Window.partitionBy("pickup_hour"))
+    return per_label.withColumn("share_pct", half_up_percent(F.col("trips"), hour_total))

@@ -334,3 +334,18 @@ def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+STREAM_ZONE_STATS_SLIDING_SQL = f"""WITH {DECODED_CTE},
+w AS (SELECT *, to_timestamp((floor(epoch(pickup_datetime) / 60) - k) * 60) AS window_start
+      FROM events, range(0, 5) AS r(k) WHERE pickup_datetime IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, pickup_zone, count(trip_id) AS total_trips,
+       sum(total_amount) AS total_revenue
+FROM w GROUP BY 1, 2, 3"""
+
+
+def stream_zone_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-zone trips and revenue over five-minute windows sliding by one minute, from the stream."""
+    return _run_stream(spark, "zone_statistics_sliding",
+                       lambda m: analyses.flatten_window(analyses.sliding_zone_stats(decode_events(m))),
+                       "complete", data_dir=data_dir)

@@ -407,3 +407,35 @@ def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with seeded defects (rate 0.05, seed 42) and the name of each change."""
     return synth.inject_defects(read_trip_records(spark, data_dir), rate=0.05, seed=42)
+
+
+# --- further reports --------------------------------------------------------
+
+ROUTE_FLOW_BALANCE_SQL = f"""WITH {CLEAN_CTE},
+p AS (SELECT least(pickup_zone, dropoff_zone) AS zone_a, greatest(pickup_zone, dropoff_zone) AS zone_b,
+             pickup_zone < dropoff_zone AS a_to_b
+      FROM clean WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL AND pickup_zone <> dropoff_zone)
+SELECT zone_a, zone_b, count(*) FILTER (WHERE a_to_b) AS trips_a_to_b, count(*) FILTER (WHERE NOT a_to_b) AS trips_b_to_a,
+       count(*) FILTER (WHERE a_to_b) - count(*) FILTER (WHERE NOT a_to_b) AS net_flow
+FROM p GROUP BY zone_a, zone_b"""
+
+
+def route_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips each way between every pair of zones of the clean trips, and the net flow."""
+    return reports.route_flow_balance(_clean(spark, data_dir))
+
+
+PAYMENT_MIX_BY_HOUR_SQL = f"""WITH {CLEAN_CTE},
+n AS (SELECT hour(pickup_datetime) AS pickup_hour,
+             lower(regexp_replace(regexp_replace(nfc_normalize(replace(payment_type, '_', ' ')), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
+             AS payment_type FROM clean WHERE pickup_datetime IS NOT NULL),
+c AS (SELECT pickup_hour, payment_type, count(*) AS trips FROM n GROUP BY 1, 2)
+SELECT pickup_hour, payment_type, trips,
+       ((20000 * trips + sum(trips) OVER (PARTITION BY pickup_hour)) // (2 * sum(trips) OVER (PARTITION BY pickup_hour)))
+         / 100::DOUBLE AS share_pct
+FROM c"""
+
+
+def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each normalized payment label among the clean trips of each UTC hour of day."""
+    return reports.payment_mix_by_hour(_clean(spark, data_dir))

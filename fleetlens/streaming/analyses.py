@@ -72,3 +72,12 @@ def approx_distinct_trips(df: DataFrame, width: str = "1 minute", rsd: float = 0
     """Per window and zone: HyperLogLog++ estimate of distinct trip ids (fixed-size state per group)."""
     return _windowed(df, width, watermark, "pickup_zone").agg(
         F.approx_count_distinct("trip_id", rsd).cast("long").alias("approx_distinct_trip_ids"))
+
+
+def sliding_zone_stats(df: DataFrame, width: str = "5 minutes", slide: str = "1 minute",
+                       watermark: str | None = None) -> DataFrame:
+    """Per sliding window and pickup zone: trips and revenue (each event counts in width/slide windows)."""
+    if watermark:
+        df = df.withWatermark(EVENT_TIME, watermark)
+    return df.groupBy(F.window(EVENT_TIME, width, slide).alias("window"), "pickup_zone").agg(
+        F.count("trip_id").alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
