@@ -322,11 +322,14 @@ def topic_backfill_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four analyses started at once, each to its own sink; one row per analysis with its stored rows."""
+    """All four analyses started at once, each to its own sink, with the quarantine beside them.
+
+    Returns one row per sink with the number of rows it stored.
+    """
     root = scratch_dir(spark, "monitor")
-    names = tuple(jobs.ANALYSES)
-    queries = jobs.run_stream(stream_trip_messages(spark, data_dir), f"{root}/out", f"{root}/checkpoint", names,
-                              jobs.AVAILABLE_NOW)
+    names = (*jobs.ANALYSES, "undecodable_messages")
+    queries = jobs.run_stream(stream_trip_messages(spark, data_dir), f"{root}/out", f"{root}/checkpoint",
+                              tuple(jobs.ANALYSES), jobs.AVAILABLE_NOW, quarantine=True)
     jobs.await_all(queries)
     parts = [spark.read.parquet(f"{root}/out/{n}").agg(F.count(F.lit(1)).alias("stored_rows"))
              .select(F.lit(n).alias("analysis"), "stored_rows") for n in names]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.schemas import EXPORT_LINE_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
+from fleetlens.schemas import EXPORT_LINE_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA, TRIP_TOPIC
 from fleetlens.session import ensure_utc
 
 
@@ -45,17 +46,19 @@ def read_trip_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                         file_name: str = "trip_messages.parquet") -> DataFrame:
+                         file_name: str = "trip_messages.parquet", topic: str | None = TRIP_TOPIC) -> DataFrame:
     """The trip event topic as a stream from stored topic records.
 
     A file stream needs a folder, so the folder is watched with a name filter.
-    Each new file in it becomes part of a micro-batch.
+    Each new file in it becomes part of a micro-batch.  Like a subscription,
+    only records of ``topic`` are read (None reads every topic).
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    records = reader.parquet(data_dir)
+    return records.where(F.col("topic") == topic) if topic else records
 
 
 def read_trips_csv(spark: SparkSession, path: str, infer: bool = False,

@@ -47,10 +47,12 @@ def start_to_parquet(df: DataFrame, name: str, path: str, checkpoint: str, mode:
 
 
 def run_stream(messages: DataFrame, out_root: str, checkpoint_root: str,
-               analyses_to_run: tuple[str, ...] = ("zone_statistics",), trigger: dict | None = None) -> list[StreamingQuery]:
-    """Decodes the topic once and starts each named analysis as its own query.
+               analyses_to_run: tuple[str, ...] = ("zone_statistics",), trigger: dict | None = None,
+               quarantine: bool = False) -> list[StreamingQuery]:
+    """Decodes the topic and starts each named analysis as its own query.
 
     Each query has its own checkpoint and output folder below the two roots.
+    With ``quarantine``, faulty records are also appended to ``undecodable_messages``.
     """
     events = decode_events(messages)
     queries = []
@@ -58,6 +60,9 @@ def run_stream(messages: DataFrame, out_root: str, checkpoint_root: str,
         build, mode = ANALYSES[name]
         queries.append(start_to_parquet(build(events), name, f"{out_root}/{name}", f"{checkpoint_root}/{name}",
                                         mode, trigger))
+    if quarantine:
+        queries.append(start_quarantine(messages, f"{out_root}/undecodable_messages",
+                                        f"{checkpoint_root}/undecodable_messages", trigger))
     return queries
 
 
