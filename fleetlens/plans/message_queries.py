@@ -278,7 +278,7 @@ def stream_zone_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_TRIP_ARCHIVE_SQL = f"""WITH {DECODED_CTE}
 SELECT partition, "offset", record_timestamp, {", ".join(f'"{f}"' for f in EVENT_FIELDS)}, pickup_datetime,
-       CAST(pickup_datetime AS DATE) AS event_date FROM events"""
+       CAST(timezone('UTC', pickup_datetime) AS DATE) AS event_date FROM events"""
 
 
 def stream_trip_archive(spark: SparkSession, data_dir: str) -> DataFrame:

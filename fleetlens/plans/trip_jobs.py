@@ -27,7 +27,7 @@ def batch_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch(read_trip_records(spark, data_dir), f"{scratch_dir(spark, 'batch_trip_job')}/output")
 
 
-CLEAN_TRIPS_BY_DAY_SQL = f"WITH {CLEAN_CTE} SELECT *, CAST(pickup_datetime AS DATE) AS pickup_date FROM clean"
+CLEAN_TRIPS_BY_DAY_SQL = f"WITH {CLEAN_CTE} SELECT *, CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date FROM clean"
 
 
 def store_clean_by_day(clean: DataFrame, path: str) -> None:

@@ -426,7 +426,7 @@ def route_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYMENT_MIX_BY_HOUR_SQL = f"""WITH {CLEAN_CTE},
-n AS (SELECT hour(pickup_datetime) AS pickup_hour,
+n AS (SELECT hour(timezone('UTC', pickup_datetime)) AS pickup_hour,
              lower(regexp_replace(regexp_replace(nfc_normalize(replace(payment_type, '_', ' ')), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
              AS payment_type FROM clean WHERE pickup_datetime IS NOT NULL),
 c AS (SELECT pickup_hour, payment_type, count(*) AS trips FROM n GROUP BY 1, 2)
