@@ -312,9 +312,29 @@ def read_topic_range(messages: DataFrame, starting: dict[int, int] | str = "earl
     return messages.where(cond)
 
 
+def topic_offsets(messages: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """Earliest offset and the offset after the latest, per partition (one small row per partition)."""
+    rows = messages.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    return {r.partition: r.first for r in rows}, {r.partition: r.last + 1 for r in rows}
+
+
+def kafka_offsets_json(topic: str, offsets: dict[int, int]) -> str:
+    """Offsets per partition in the JSON form of the Kafka source's starting/ending options."""
+    import json
+    return json.dumps({topic: {str(p): o for p, o in sorted(offsets.items())}})
+
+
 def topic_backfill_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilds per-minute zone statistics from the whole topic as one bounded batch; stored as Parquet."""
-    msgs = read_topic_range(read_trip_messages(spark, data_dir), "earliest", "latest")
+    """Rebuilds per-minute zone statistics from the whole topic as one bounded batch; stored as Parquet.
+
+    The batch is pinned to explicit offsets, earliest to latest per partition,
+    taken when the backfill starts, so records arriving meanwhile are left to
+    the live job.  With Kafka the same offsets go to ``read_kafka(streaming=False,
+    startingOffsets=..., endingOffsets=...)`` via :func:`kafka_offsets_json`.
+    """
+    records = read_trip_messages(spark, data_dir)
+    starting, ending = topic_offsets(records)
+    msgs = read_topic_range(records, starting, ending)
     stats = analyses.flatten_window(analyses.windowed_zone_stats(decode_events(msgs)))
     path = f"{scratch_dir(spark, 'topic_backfill')}/zone_stats"
     write_parquet(stats, path)

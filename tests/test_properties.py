@@ -238,3 +238,19 @@ def test_csv_file_reader_declared_and_inferred(spark, scratch):
     assert _sorted(declared) == _sorted(trips)
     inferred = read_trips_csv(spark, f"{scratch}/csv", infer=True)
     assert dict(inferred.dtypes)["fare_amount"] == "double" and dict(inferred.dtypes)["trip_id"] == "int"
+
+
+def test_topic_range_reads_exactly_the_offsets(spark, sf001):
+    from fleetlens.plans import message_queries
+    from tests.oracle import duck_rows
+    records = read_trip_messages(spark, sf001)
+    starting, ending = message_queries.topic_offsets(records)
+    assert message_queries.read_topic_range(records, starting, ending).count() == records.count()
+    part = {p: o + 100 for p, o in starting.items()}
+    got = message_queries.read_topic_range(records, part, {0: starting[0] + 150}).groupBy("partition").count()
+    want = duck_rows(
+        'SELECT partition, count(*) AS n FROM trip_messages m WHERE "offset" >= '
+        '(SELECT min("offset") FROM trip_messages t WHERE t.partition = m.partition) + 100 '
+        f'AND (partition <> 0 OR "offset" < {starting[0] + 150}) GROUP BY partition', sf001)
+    assert sorted(tuple(r) for r in got.collect()) == sorted((int(a), int(b)) for a, b in want.itertuples(index=False))
+    assert message_queries.kafka_offsets_json("taxi_trips", {1: 5, 0: 3}) == '{"taxi_trips": {"0": 3, "1": 5}}'
