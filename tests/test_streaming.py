@@ -128,7 +128,7 @@ def publish(paths: list[str], upto: int) -> None:
             os.utime(p, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
 
 
-@pytest.mark.parametrize("job", ["distinct_events", "upsert", "archive"])
+@pytest.mark.parametrize("job", ["distinct_events", "upsert", "archive", "quarantine"])
 def test_topic_jobs_survive_restart(spark, scratch, sf001, job):
     folder = f"{scratch}/topic"
     paths = split_topic(sf001, folder)
@@ -140,6 +140,8 @@ def test_topic_jobs_survive_restart(spark, scratch, sf001, job):
             q = jobs.start_distinct_events(stream, table, checkpoint, jobs.AVAILABLE_NOW)
         elif job == "upsert":
             q = jobs.start_zone_stats_upsert(stream, table, checkpoint, jobs.AVAILABLE_NOW)
+        elif job == "quarantine":
+            q = jobs.start_quarantine(stream, table, checkpoint, jobs.AVAILABLE_NOW)
         else:
             q = jobs.start_archive(stream, table, checkpoint, jobs.AVAILABLE_NOW)
         jobs.await_all([q], 300)
@@ -156,6 +158,8 @@ def test_topic_jobs_survive_restart(spark, scratch, sf001, job):
         got = stored.select("window_start", "window_end", "pickup_zone", "total_trips", "avg_fare", "avg_distance",
                             "total_revenue", "avg_passengers")
         sql = message_queries.STREAM_ZONE_STATS_SQL
+    elif job == "quarantine":
+        got, sql = stored.select("partition", "offset", "value", "reason"), message_queries.UNDECODABLE_MESSAGES_SQL
     else:
         got = stored.select("partition", "offset", "record_timestamp", *message_queries.EVENT_FIELDS,
                             "pickup_datetime", "event_date")
