@@ -1,4 +1,4 @@
-"""Hand-written trips that sit on every boundary of the cleaning and report rules.
+"""Hand-written trips, made up for the tests, that sit on every boundary of the cleaning and report rules.
 
 The first eight rows pass the validity rule; they hold an exact repeat, a reused
 id, every fare band edge, a negative duration, a rounding tie and a NULL tip, id

@@ -64,6 +64,7 @@ def test_empty_and_single_row_tables(spark):
 
 def test_nan_distance_passes_and_poisons_means(spark):
     from tests.fixtures import trips_from
+    # Made-up trips: one NaN distance next to a normal trip.
     rows = [(1, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, float("nan"), 10.0, 1.0, 0.0, 12.0, "Cash"),
             (2, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, 2.0, 10.0, 1.0, 0.0, 12.0, "Cash")]
     clean = cleaning.clean_trips(trips_from(spark, rows))

@@ -80,15 +80,15 @@ def test_publish_then_decode_round_trip(spark):
     encoded = events.encode_events(raw.withColumn("__k", F.monotonically_increasing_id()))
     decoded = events.decode_events(encoded.withColumn("value", F.col("value").cast("binary")), keep=())
     # JSON has no NaN: a NaN amount is written as text and decodes as missing.
-    amount = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
+    def amount(c):
+        return F.when(~F.isnan(c), F.col(c)).alias(c)
+
     want = raw.select("trip_id", "pickup_zone", "dropoff_zone", "passenger_count", amount("trip_distance"),
                       amount("fare_amount"), amount("tip_amount"), amount("total_amount"),
                       F.regexp_replace(F.lower("payment_type"), " ", "_").alias("payment_type"),
                       F.unix_seconds("pickup_datetime").alias("timestamp"))
     got = decoded.select(*want.columns)
-    norm = lambda rows: sorted((tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in r)
-                                for r in rows), key=repr)
-    assert norm(got.collect()) == norm(want.collect())
+    assert _sorted(got) == _sorted(want)
 
 
 def test_decoding_is_lenient_per_field(spark):
@@ -110,8 +110,12 @@ def test_csv_lines_round_trip_and_law(spark, sf001):
     trips = cleaning.deduplicate(read_trip_records(spark, sf001)).where(
         F.col("pickup_zone").isNotNull() & ~F.col("pickup_zone").contains(",") & ~F.col("pickup_zone").contains('"')
         & ~F.col("payment_type").contains(",") & ~F.col("payment_type").contains('"')).limit(300)
-    fmt = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    ts = lambda c: F.coalesce(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+    def fmt(c):
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+    def ts(c):
+        return F.coalesce(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+
     line = F.concat_ws(",", *[ts(c) if c.endswith("datetime") else fmt(c) for c in TRIP_COLUMNS])
     lines = trips.select(F.lit("f.csv").alias("file_name"), F.monotonically_increasing_id().alias("line_number"),
                          line.alias("line"))
@@ -150,6 +154,7 @@ def test_by_day_rerun_replaces_only_its_dates(spark, sf001, scratch):
 
 
 def test_pagerank_matches_dense_power_iteration(spark):
+    # A made-up route graph with one zone that has no outgoing trips.
     edges = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("a", "c", 1), ("c", "d", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, weight long")
     got = {r.zone: r.rank for r in graph.pagerank(df).collect()}
@@ -203,6 +208,7 @@ def test_fare_model_quality_on_held_out_rows(spark, sf001):
 
 
 def test_outliers_match_brute_force(spark):
+    # Made-up trips of one zone with a single far-off fare.
     rows = [(i, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, 2.0, float(f), 0.0, 0.0, float(f) + 1, "Cash")
             for i, f in enumerate([10, 11, 12, 12, 13, 14, 90, 10.5, 11.5])]
     clean = cleaning.clean_trips(trips_from(spark, rows))

@@ -95,12 +95,16 @@ def test_demand_payment_anomalies_and_spikes(spark, scratch):
 def test_restart_counts_nothing_twice(spark, scratch):
     src = f"{scratch}/in"
     write_files(src, FILES[:2])
-    build = lambda: analyses.flatten_window(analyses.windowed_zone_stats(events_stream(spark, src)))
+    def build():
+        return analyses.flatten_window(analyses.windowed_zone_stats(events_stream(spark, src)))
+
     run(spark, build(), "r1", f"{scratch}/o", f"{scratch}/c", "complete")
     write_files(src, FILES[2:], start=2)
     resumed = run(spark, build(), "r2", f"{scratch}/o", f"{scratch}/c", "complete")
     assert collect(resumed.drop("window_end"), ["window_start"])[0] == (_m(0), "Queens", 3, 40.0, 8.0, 123.0, 4.0)
-    anomalies = lambda: anomalous_trips(events_stream(spark, f"{scratch}/in2"))
+    def anomalies():
+        return anomalous_trips(events_stream(spark, f"{scratch}/in2"))
+
     write_files(f"{scratch}/in2", FILES[:1])
     run(spark, anomalies(), "a1", f"{scratch}/oa", f"{scratch}/ca", "append")
     write_files(f"{scratch}/in2", FILES[1:], start=1)
