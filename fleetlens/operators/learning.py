@@ -35,8 +35,9 @@ def train_fare_model(clean: DataFrame, max_distance: float = 100.0, max_minutes:
     time, so the model is linear in distance and duration with one-hot zone and
     hour terms.  It is fitted on plausible trips only (distance up to
     ``max_distance`` miles, duration in (0, ``max_minutes``]) so odd records do
-    not bend it.  The normal-equation solver needs one distributed pass over the
-    training rows; the fitted model is a small object.
+    not bend it.  Spark solves it by normal equations (one distributed pass)
+    while the one-hot width stays within 4,096 features, and by L-BFGS beyond
+    that; the fitted model is a small object.
     """
     train = _complete(fare_features(clean)).where(
         (F.col("trip_distance") <= max_distance) & (F.col("trip_duration_minutes") > 0)
@@ -47,7 +48,7 @@ def train_fare_model(clean: DataFrame, max_distance: float = 100.0, max_minutes:
     assemble = VectorAssembler(inputCols=["trip_distance", "trip_duration_minutes", "zone_vec", "hour_vec"],
                                outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="prediction",
-                                  solver="normal", regParam=1e-6)
+                                  solver="auto", regParam=1e-6)
     return Pipeline(stages=[zone_index, encode, assemble, regression]).fit(train)
 
 
