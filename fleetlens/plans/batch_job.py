@@ -60,13 +60,16 @@ def run_batch(trips: DataFrame, output_dir: str, max_fare: float = 500.0, route_
     Outputs below ``output_dir``, each replacing an earlier run's:
     ``profile/`` (Parquet), ``clean_data`` (15-column Parquet), ``zone_analysis``,
     ``payment_analysis`` and ``popular_routes`` (header CSV).  The raw table is
-    read twice (profile, clean); the reports read the stored clean table, so the
-    repeat-removal shuffle runs once.
+    read twice, by the profile and the cleaning, which run side by side; the
+    reports read the stored clean table, so the repeat-removal shuffle runs once.
     """
     spark = trips.sparkSession
     raw = trips.select(*TRIP_COLUMNS)
-    profiles = profile(raw, f"{output_dir}/{PROFILE}")
-    write_parquet(cleaning.clean_trips(raw, max_fare), f"{output_dir}/{CLEAN_DATA}")
+    profiles: dict[str, DataFrame] = {}
+    run_concurrently([
+        lambda: profiles.update(profile(raw, f"{output_dir}/{PROFILE}")),
+        lambda: write_parquet(cleaning.clean_trips(raw, max_fare), f"{output_dir}/{CLEAN_DATA}"),
+    ])
     clean = spark.read.parquet(f"{output_dir}/{CLEAN_DATA}").select(*CLEAN_COLUMNS)
     run_concurrently([
         lambda: write_report_csv(reports.zone_summary(clean), f"{output_dir}/{ZONE_ANALYSIS}"),
