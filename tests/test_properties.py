@@ -260,3 +260,14 @@ def test_topic_range_reads_exactly_the_offsets(spark, sf001):
         f'AND (partition <> 0 OR "offset" < {starting[0] + 150}) GROUP BY partition', sf001)
     assert sorted(tuple(r) for r in got.collect()) == sorted((int(a), int(b)) for a, b in want.itertuples(index=False))
     assert message_queries.kafka_offsets_json("taxi_trips", {1: 5, 0: 3}) == '{"taxi_trips": {"0": 3, "1": 5}}'
+
+
+def test_batch_job_on_its_own_clean_table_removes_nothing(spark, sf001, scratch):
+    from fleetlens.plans.batch_job import CLEAN_DATA, run_batch
+    first = run_batch(read_trip_records(spark, sf001), f"{scratch}/first").first()
+    assert first.removed_records >= 0 and first.original_records == first.clean_records + first.removed_records
+    clean = spark.read.parquet(f"{scratch}/first/{CLEAN_DATA}").select(*TRIP_COLUMNS)
+    second = run_batch(clean, f"{scratch}/second").first()
+    assert (second.original_records, second.removed_records) == (first.clean_records, 0)
+    for name in ("zone_analysis", "payment_analysis", "popular_routes"):
+        assert spark.read.option("header", "true").csv(f"{scratch}/first/{name}").count() > 0
