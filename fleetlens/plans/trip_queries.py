@@ -134,7 +134,7 @@ ZONE_REPORT_SQL = _report_sql("pickup_zone", reports.ZONE_MEASURES, "total_trips
 
 
 def zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pickup zone of the clean trips; stored as header CSV and read back."""
+    """Per pickup zone of the clean trips: trips, mean fare, distance and tip, revenue; stored as CSV and read back."""
     stored = _stored_csv(spark, reports.zone_summary(_clean(spark, data_dir)), "zone_report", ZONE_REPORT_SCHEMA)
     return reports.order_report(stored, ["pickup_zone"])
 
@@ -143,7 +143,7 @@ PAYMENT_REPORT_SQL = _report_sql("payment_type", reports.PAYMENT_MEASURES, "tota
 
 
 def payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exact payment label of the clean trips; stored as header CSV and read back."""
+    """Per exact payment label of the clean trips: trips, mean fare and tip, revenue; stored as CSV and read back."""
     stored = _stored_csv(spark, reports.payment_summary(_clean(spark, data_dir)), "payment_report",
                          PAYMENT_REPORT_SCHEMA)
     return reports.order_report(stored, ["payment_type"])
@@ -153,7 +153,7 @@ PASSENGER_REPORT_SQL = _report_sql("passenger_count", reports.PASSENGER_MEASURES
 
 
 def passenger_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per passenger count of the clean trips."""
+    """Per passenger count of the clean trips: trips, mean fare and mean distance."""
     return reports.passenger_summary(_clean(spark, data_dir))
 
 
@@ -162,7 +162,7 @@ ROUTE_REPORT_SQL = _report_sql("pickup_zone, dropoff_zone", reports.ROUTE_MEASUR
 
 
 def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per directed route of the clean trips."""
+    """Per directed route (pickup zone to dropoff zone) of the clean trips: trips and mean fare."""
     return reports.route_summary(_clean(spark, data_dir))
 
 
@@ -170,7 +170,7 @@ POPULAR_ROUTES_SQL = ROUTE_REPORT_SQL + " LIMIT 100"
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 busiest routes; stored as header CSV and read back."""
+    """The 100 busiest directed routes of the route report; stored as header CSV and read back."""
     stored = _stored_csv(spark, reports.top_routes(_clean(spark, data_dir), 100), "popular_routes", ROUTE_REPORT_SCHEMA)
     return reports.order_report(stored, ["pickup_zone", "dropoff_zone"])
 
@@ -193,7 +193,7 @@ FROM clean"""
 
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of overall figures for the clean trips."""
+    """One row for the clean trips: trips, fare mean/min/max/sample stddev, mean distance, revenue."""
     return reports.overall_stats(_clean(spark, data_dir))
 
 
@@ -208,7 +208,7 @@ FROM clean"""
 
 
 def fare_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips in five half-open fare bands."""
+    """Clean trips in five half-open fare bands (under 10, 10-20, 20-30, 30-50, 50 and over) and in total."""
     return reports.fare_distribution(_clean(spark, data_dir))
 
 
