@@ -223,3 +223,18 @@ def payment_mix_by_hour(clean: DataFrame) -> DataFrame:
                  .groupBy("pickup_hour", "payment_type").agg(F.sum("trips").cast("long").alias("trips")))
     hour_total = F.sum("trips").over(Window.partitionBy("pickup_hour"))
     return per_label.withColumn("share_pct", half_up_percent(F.col("trips"), hour_total))
+
+
+def revenue_rollup_by_day_zone(clean: DataFrame) -> DataFrame:
+    """Daily revenue per pickup zone, with per-day and overall subtotals, in one aggregation.
+
+    ``level`` tells the rows apart ("zone_day", "day", "all"), so a NULL zone or
+    date of the data is not mistaken for a subtotal.  Grouping sets are
+    expanded before the partial aggregation, so the rollup is one pass and one
+    shuffle.
+    """
+    day = F.to_date("pickup_datetime").alias("pickup_date")
+    level = (F.when(F.grouping_id() == 0, F.lit("zone_day")).when(F.grouping_id() == 1, F.lit("day"))
+             .otherwise(F.lit("all")))
+    return clean.rollup(day, "pickup_zone").agg(
+        level.alias("level"), F.count("trip_id").alias("total_trips"), exact_sum("total_amount").alias("total_revenue"))

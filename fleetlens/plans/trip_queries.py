@@ -438,3 +438,16 @@ FROM c"""
 def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each normalized payment label among the clean trips of each UTC hour of day."""
     return reports.payment_mix_by_hour(_clean(spark, data_dir))
+
+
+REVENUE_ROLLUP_BY_DAY_ZONE_SQL = f"""WITH {CLEAN_CTE}
+SELECT CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date, pickup_zone,
+       CASE grouping(CAST(timezone('UTC', pickup_datetime) AS DATE), pickup_zone) WHEN 0 THEN 'zone_day'
+            WHEN 1 THEN 'day' ELSE 'all' END AS level,
+       count(trip_id) AS total_trips, {exact_sum_sql('total_amount')} AS total_revenue
+FROM clean GROUP BY ROLLUP (CAST(timezone('UTC', pickup_datetime) AS DATE), pickup_zone)"""
+
+
+def revenue_rollup_by_day_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and trips per pickup zone of the clean trips, with per-day and overall subtotals."""
+    return reports.revenue_rollup_by_day_zone(_clean(spark, data_dir))
