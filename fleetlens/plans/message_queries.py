@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.events import decode_events, event_field_faults as field_faults
 from fleetlens.operators.lateness import late_events
 from fleetlens.schemas import DECODED_COLUMNS, EVENT_FIELD_KINDS, EVENT_FIELDS
-from fleetlens.session import scratch_dir
+from fleetlens.session import scratch_dir, stream_session
 from fleetlens.sources.sinks import write_parquet
 from fleetlens.sources.tables import read_trip_messages, stream_trip_messages
 from fleetlens.streaming import analyses, jobs
@@ -55,7 +55,7 @@ def _run_stream(spark: SparkSession, name: str, build, mode: str, partition_by:
                 data_dir: str = "") -> DataFrame:
     root = scratch_dir(spark, name)
     out = f"{root}/out"
-    q = jobs.start_to_parquet(build(stream_trip_messages(spark, data_dir)), name, out, f"{root}/checkpoint", mode,
+    q = jobs.start_to_parquet(build(stream_trip_messages(stream_session(spark), data_dir)), name, out, f"{root}/checkpoint", mode,
                               jobs.AVAILABLE_NOW, partition_by)
     jobs.await_all([q])
     return spark.read.parquet(out)
@@ -94,7 +94,7 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty records with their first reason, appended by a stream beside the analyses."""
     root = scratch_dir(spark, "undecodable_messages")
-    q = jobs.start_quarantine(stream_trip_messages(spark, data_dir), f"{root}/out", f"{root}/checkpoint",
+    q = jobs.start_quarantine(stream_trip_messages(stream_session(spark), data_dir), f"{root}/out", f"{root}/checkpoint",
                               jobs.AVAILABLE_NOW)
     jobs.await_all([q])
     return spark.read.parquet(f"{root}/out").select("partition", "offset", "value", "reason")
@@ -242,7 +242,7 @@ SELECT {", ".join(f'e."{c}"' for c in DECODED_COLUMNS)} FROM events e JOIN f
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct message value: its first delivery, decoded."""
     root = scratch_dir(spark, "distinct_events")
-    q = jobs.start_distinct_events(stream_trip_messages(spark, data_dir), f"{root}/table", f"{root}/checkpoint",
+    q = jobs.start_distinct_events(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                                    jobs.AVAILABLE_NOW)
     jobs.await_all([q])
     return spark.read.parquet(f"{root}/table").select(*DECODED_COLUMNS)
@@ -268,7 +268,7 @@ STREAM_ZONE_STATS_UPSERT_SQL = STREAM_ZONE_STATS_SQL
 def stream_zone_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lasting per-minute zone statistics table kept up to date by merging changed windows."""
     root = scratch_dir(spark, "zone_stats_upsert")
-    q = jobs.start_zone_stats_upsert(stream_trip_messages(spark, data_dir), f"{root}/table", f"{root}/checkpoint",
+    q = jobs.start_zone_stats_upsert(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                                      jobs.AVAILABLE_NOW)
     jobs.await_all([q])
     return spark.read.parquet(f"{root}/table").select(
@@ -284,7 +284,7 @@ SELECT partition, "offset", record_timestamp, {", ".join(f'"{f}"' for f in EVENT
 def stream_trip_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded record stored once in folders by event date; returns the stored table."""
     root = scratch_dir(spark, "trip_archive")
-    q = jobs.start_archive(stream_trip_messages(spark, data_dir), f"{root}/table", f"{root}/checkpoint",
+    q = jobs.start_archive(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                            jobs.AVAILABLE_NOW)
     jobs.await_all([q])
     cols = ["partition", "offset", "record_timestamp", *EVENT_FIELDS, "pickup_datetime", "event_date"]
@@ -348,7 +348,7 @@ def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_dir(spark, "monitor")
     names = (*jobs.ANALYSES, "undecodable_messages")
-    queries = jobs.run_stream(stream_trip_messages(spark, data_dir), f"{root}/out", f"{root}/checkpoint",
+    queries = jobs.run_stream(stream_trip_messages(stream_session(spark), data_dir), f"{root}/out", f"{root}/checkpoint",
                               tuple(jobs.ANALYSES), jobs.AVAILABLE_NOW, quarantine=True)
     jobs.await_all(queries)
     parts = [spark.read.parquet(f"{root}/out/{n}").agg(F.count(F.lit(1)).alias("stored_rows"))

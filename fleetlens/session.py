@@ -69,3 +69,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return ensure_utc(spark)
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for starting streaming queries with a chosen number of state partitions.
+
+    A stateful stream keeps its shuffle partition count, and so its number of
+    state stores, for the life of its checkpoint.  The child shares the
+    SparkContext and checkpoint folder but has its own SQL settings, so the
+    choice does not leak into the caller's batch work.  The default is one state
+    partition per core of the cluster.
+    """
+    child = ensure_utc(spark.newSession())
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(n))
+    return child
