@@ -372,3 +372,21 @@ def stream_zone_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_stream(spark, "zone_statistics_sliding",
                        lambda m: analyses.flatten_window(analyses.sliding_zone_stats(decode_events(m))),
                        "complete", data_dir=data_dir)
+
+
+STREAM_SESSION_DEMAND_SQL = f"""WITH {DECODED_CTE},
+e AS (SELECT pickup_zone, pickup_datetime, trip_id, total_amount FROM events WHERE pickup_datetime IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(pickup_datetime) OVER (PARTITION BY pickup_zone ORDER BY pickup_datetime) IS NULL
+                       OR epoch(pickup_datetime) - epoch(lag(pickup_datetime) OVER (PARTITION BY pickup_zone ORDER BY pickup_datetime)) > 600
+                     THEN 1 ELSE 0 END AS starts FROM e),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY pickup_zone ORDER BY pickup_datetime, starts DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id FROM g)
+SELECT min(pickup_datetime) AS session_start, max(pickup_datetime) + INTERVAL 10 MINUTE AS session_end, pickup_zone,
+       count(trip_id) AS total_trips, sum(total_amount) AS total_revenue
+FROM s GROUP BY pickup_zone, session_id"""
+
+
+def stream_session_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, busy periods of the event stream separated by ten quiet minutes, with trips and revenue."""
+    return _run_stream(spark, "session_demand", lambda m: analyses.demand_sessions(decode_events(m)), "complete",
+                       data_dir=data_dir)

@@ -81,3 +81,19 @@ def sliding_zone_stats(df: DataFrame, width: str = "5 minutes", slide: str = "1
         df = df.withWatermark(EVENT_TIME, watermark)
     return df.groupBy(F.window(EVENT_TIME, width, slide).alias("window"), "pickup_zone").agg(
         F.count("trip_id").alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
+
+
+def demand_sessions(df: DataFrame, gap: str = "10 minutes", watermark: str | None = None) -> DataFrame:
+    """Per pickup zone: busy periods of trips separated by quiet gaps longer than ``gap``.
+
+    A session starts at its first event and ends ``gap`` after its last one (an
+    event exactly at that end still joins it); it
+    holds the trips and revenue of its events.  Sessions grow and merge in the
+    state store as events arrive, late ones included.
+    """
+    if watermark:
+        df = df.withWatermark(EVENT_TIME, watermark)
+    return (df.groupBy(F.session_window(EVENT_TIME, gap).alias("session"), "pickup_zone")
+            .agg(F.count("trip_id").alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
+            .select(F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
+                    "pickup_zone", "total_trips", "total_revenue"))
