@@ -387,6 +387,6 @@ FROM s GROUP BY pickup_zone, session_id"""
 
 
 def stream_session_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pickup zone, busy periods of the event stream separated by ten quiet minutes, with trips and revenue."""
+    """Per pickup zone, busy periods of the event stream separated by more than ten quiet minutes, with trips and revenue."""
     return _run_stream(spark, "session_demand", lambda m: analyses.demand_sessions(decode_events(m)), "complete",
                        data_dir=data_dir)

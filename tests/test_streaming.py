@@ -169,3 +169,21 @@ def test_topic_jobs_survive_restart(spark, scratch, sf001, job):
                             "pickup_datetime", "event_date")
         sql = message_queries.STREAM_TRIP_ARCHIVE_SQL
     assert_same_rows(got, duck_rows(sql, sf001), label=job)
+
+
+def test_demand_sessions_merge_across_micro_batches(spark, scratch):
+    # Made-up events of one zone: a session, a far one, then a late event that bridges them.
+    def event(i, seconds):
+        return (f'{{"trip_id":{i},"pickup_zone":"Queens","passenger_count":1,"trip_distance":1.0,'
+                f'"fare_amount":5.0,"tip_amount":0.0,"total_amount":6.0,"payment_type":"cash","timestamp":{1704067200 + seconds}}}')
+    src = f"{scratch}/in"
+    write_files(src, [[event(1, 0), event(2, 300)], [event(3, 1400)], [event(4, 850)]])
+    sessions = run(spark, analyses.demand_sessions(events_stream(spark, src)), "sessions", f"{scratch}/o",
+                   f"{scratch}/c", "complete")
+    assert collect(sessions, ["session_start"]) == [(T0, T0 + dt.timedelta(seconds=2000), "Queens", 4, 24.0)]
+    write_files(f"{scratch}/in2", [[event(1, 0), event(2, 600)], [event(3, 1201)]])
+    split = run(spark, analyses.demand_sessions(events_stream(spark, f"{scratch}/in2")), "sessions2",
+                f"{scratch}/o2", f"{scratch}/c2", "complete")
+    assert collect(split, ["session_start"]) == [(T0, _m(20), "Queens", 2, 12.0),
+                                                 (T0 + dt.timedelta(seconds=1201), T0 + dt.timedelta(seconds=1801),
+                                                  "Queens", 1, 6.0)]
