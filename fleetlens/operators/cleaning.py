@@ -91,19 +91,17 @@ def clean_trips(trips: DataFrame, max_fare: float = 500.0) -> DataFrame:
 def cleaning_summary(trips: DataFrame, max_fare: float = 500.0) -> DataFrame:
     """original_records, clean_records, removed_records in one scan and one shuffle.
 
-    Rows are grouped by all 12 columns (map-side combined); validity is a property
-    of the row, so each distinct group is valid or not as a whole.
+    Valid rows are grouped by all 12 columns; every invalid row gets the same
+    NULL key, so map-side partial aggregation folds invalid rows into one row
+    per task and only valid rows cross the shuffle.  The number of non-NULL
+    groups is the number of distinct valid rows.
     """
-    groups = (
-        trips.select(*TRIP_COLUMNS)
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("is_valid", F.coalesce(valid_trip(max_fare), F.lit(False)))
-    )
+    row = F.when(F.coalesce(valid_trip(max_fare), F.lit(False)), F.struct(*TRIP_COLUMNS))
+    groups = trips.groupBy(row.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         groups.agg(
             F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("original_records"),
-            F.count_if(F.col("is_valid")).cast("long").alias("clean_records"),
+            F.count("row").cast("long").alias("clean_records"),
         )
         .withColumn("removed_records", F.col("original_records") - F.col("clean_records"))
     )
