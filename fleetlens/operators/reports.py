@@ -9,11 +9,11 @@ large share of all trips is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exact import (
-    exact_mean, exact_sum, finish_mean, finish_sum, mean_parts, merge_parts,
+    exact_mean, exact_sum, finish_mean, finish_sum, half_up_percent, mean_parts, merge_parts,
     rounded_extreme, rounded_stddev,
 )
 from fleetlens.functions.labels import normalized_label, normalized_payment_label
@@ -176,8 +176,6 @@ def label_variants(trips: DataFrame, columns: tuple[str, ...] = ("pickup_zone",
     spellings.  Rows are counted per raw spelling first; only distinct spellings
     reach the normalizer and the window.
     """
-    from pyspark.sql import Window
-
     stacked = trips.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])).alias("e")
     ).select("e.*").where(F.col("raw_value").isNotNull())
@@ -212,10 +210,6 @@ def payment_mix_by_hour(clean: DataFrame) -> DataFrame:
     Counted per raw label first, so only distinct spellings are normalized; the
     share is rounded half-up to 2 dp from the exact quotient.
     """
-    from pyspark.sql import Window
-
-    from fleetlens.functions.exact import half_up_percent
-
     per_raw = (clean.where(F.col("pickup_datetime").isNotNull())
                .groupBy(F.hour("pickup_datetime").alias("pickup_hour"), "payment_type")
                .agg(F.count(F.lit(1)).alias("trips")))
