@@ -271,3 +271,26 @@ def test_batch_job_on_its_own_clean_table_removes_nothing(spark, sf001, scratch)
     assert (second.original_records, second.removed_records) == (first.clean_records, 0)
     for name in ("zone_analysis", "payment_analysis", "popular_routes"):
         assert spark.read.option("header", "true").csv(f"{scratch}/first/{name}").count() > 0
+
+
+def test_field_faults_and_missing_event_time(spark):
+    # Made-up messages: a clean one, one with a null tip and an extra field, one with text where
+    # numbers belong and no timestamp, one with a float id, and one that is not an object.
+    msgs = ['{"trip_id": 1, "pickup_zone": "A", "dropoff_zone": "B", "passenger_count": 1, "trip_distance": 1,'
+            ' "fare_amount": 5.5, "tip_amount": 0, "total_amount": 6.5, "payment_type": "cash", "timestamp": 10}',
+            '{"trip_id": 2, "tip_amount": null, "note": "x", "timestamp": 11}',
+            '{"trip_id": 3, "passenger_count": "3", "fare_amount": "5"}',
+            '{"trip_id": 4.0, "timestamp": 12}',
+            '[]']
+    df = spark.createDataFrame([(i, m.encode()) for i, m in enumerate(msgs)], "offset long, value binary") \
+        .withColumn("partition", F.lit(0))
+    faults = {r.field: (r.missing, r.null_value, r.wrong_kind, r.extra_field_objects)
+              for r in events.event_field_faults(df).collect()}
+    assert len(faults) == 10
+    assert faults["tip_amount"] == (2, 1, 0, 1)
+    assert faults["passenger_count"] == (2, 0, 1, 1)
+    assert faults["fare_amount"] == (2, 0, 1, 1)
+    assert faults["trip_id"] == (0, 0, 1, 1)
+    assert faults["timestamp"] == (1, 0, 0, 1)
+    reasons = {r.offset: r.reason for r in events.undecodable_messages(df).collect()}
+    assert reasons == {2: "no_event_time", 3: "bad_field", 4: "not_json"}
