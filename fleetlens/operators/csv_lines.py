@@ -6,7 +6,7 @@ mark and one trailing carriage return; empty lines and header lines are
 skipped.  Fields split at commas, a field opening with a double quote running
 to the next double quote.  A line becomes a typed trip when it has exactly 12
 fields and every non-empty field parses; empty fields are NULL.  All of it is
-column expressions, so each line is parsed inside the scan's generated code.
+Spark column expressions (no Python), and each line is split and parsed once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.events import computed_once
+from fleetlens.functions.once import computed_once
 from fleetlens.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 HEADER = ",".join(TRIP_COLUMNS)

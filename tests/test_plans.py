@@ -50,3 +50,16 @@ def test_no_row_at_a_time_python(spark, sf001):
 def test_repeat_removal_is_partially_aggregated(spark, sf001):
     text = plan_text(cleaning.deduplicate(read_trip_records(spark, sf001)))
     assert text.count("HashAggregate") >= 2
+
+
+def test_message_parse_runs_once_under_filters(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.events import decode_events
+    from fleetlens.sources.tables import read_trip_messages
+    decoded = decode_events(read_trip_messages(spark, sf001))
+    filtered = decoded.where(F.col("pickup_datetime").isNotNull() & (F.col("fare_amount") > 100))
+    text = plan_text(filtered)
+    physical = text.split("\n\n")[0]
+    assert "Generate" in physical
+    assert len(re.findall(r"parse_?json", text.split("== Physical Plan ==")[-1], flags=re.I)) == 1
