@@ -21,10 +21,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     large row group would otherwise be parsed by a single task.  Large inputs
     come in many splits and pass through unchanged, so they pay no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
