@@ -34,13 +34,16 @@ def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int
                   digits: int = 2) -> Column:
     """``round_half_up(numerator * scale / denominator, digits)`` on exact decimals.
 
-    NULL when either side is NULL or the denominator is 0; NaN when either side
-    is NaN.
+    NULL when either side is NULL; otherwise NaN when either side is NaN (also
+    over a zero denominator, as in IEEE arithmetic); otherwise NULL when the
+    denominator is 0.
     """
     num, den = _c(numerator), _c(denominator)
     exact = F.try_divide(num.try_cast(ROW_DECIMAL) * F.lit(scale), den.try_cast(ROW_DECIMAL))
     fallback = F.round(F.try_divide(num, den) * F.lit(float(scale)), digits)
-    return F.coalesce(F.round(exact, digits).cast("double"), fallback)
+    return (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
+            .when(F.isnan(num) | F.isnan(den), F.lit(NAN))
+            .otherwise(F.coalesce(F.round(exact, digits).cast("double"), fallback)))
 
 
 def exact_mean(c: str | Column, digits: int = 2) -> Column:

@@ -71,3 +71,17 @@ def test_nan_distance_passes_and_poisons_means(spark):
     assert clean.count() == 2
     zone = reports.zone_summary(clean).first()
     assert math.isnan(zone.avg_distance) and zone.avg_fare == 10.0
+
+
+def test_ratio_edges(spark):
+    from tests.fixtures import trips_from
+    # Made-up trips: NaN over zero, zero over NaN, a number over zero, a NULL tip, a negative fare.
+    rows = [(1, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, 0.0, float("nan"), 1.0, 0.0, 2.0, "Cash"),
+            (2, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, float("nan"), 0.0, 0.0, 0.0, 2.0, "Cash"),
+            (3, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, 0.0, 7.0, None, 0.0, 2.0, "Cash"),
+            (4, "2024-01-01 08:00:00", "2024-01-01 08:10:00", "A", "B", 1, 2.0, -2.01, 0.01, 0.0, 2.0, "Cash")]
+    out = cleaning.enrich(trips_from(spark, rows)).orderBy("trip_id").select("fare_per_mile", "tip_percentage").collect()
+    assert math.isnan(out[0][0]) and math.isnan(out[0][1])
+    assert math.isnan(out[1][0]) and out[1][1] is None
+    assert out[2][0] is None and out[2][1] is None
+    assert (out[3][0], out[3][1]) == (-1.01, -0.5)
