@@ -9,18 +9,22 @@ from functools import lru_cache
 import numpy as np
 
 # White space as the tokenizers' own patterns read it (Unicode's White_Space property).
-_BLANK = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Latin letters that stay letters in lower case (U+0130 doesn't), and ASCII punctuation.
+_LETTER, _MARK = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f", r"!-/:-@\[-`{-~"
+_PIECE = re.compile(f"[{_BLANK}]*(?:[^{_BLANK}{_MARK}]+(?:(?<=[{_LETTER}])(?=[{_MARK}])|[^{_BLANK}]*)|[^{_BLANK}]+)|[{_BLANK}]+")
+_SEPARATOR = "<|endoftext|>"
 END_OF_DOCUMENT = 0
 
 
 class PieceEncoder:
     """Encodes texts as the tokenizer does, but looks up pieces that it has met before.
 
-    Both vocabularies used here split a text before any word merging, and always
-    where white space begins.  A text's ids are therefore the ids of its pieces
-    ("blanks, then non-blanks") put together, and a corpus has far fewer distinct
-    pieces than pieces.  The memory is bounded: past ``max_pieces`` it starts anew.
+    The vocabularies used here split a text before any merging, and always where white
+    space begins or punctuation follows a letter.  So a text's ids are those of such pieces
+    put together, and a corpus has far fewer distinct pieces than pieces.  New ones are
+    encoded in one call, with the vocabulary's special token between them.  At most
+    ``2 * max_pieces`` are remembered; those not met for long go first.
     """
 
     def __init__(self, tokenizer_json: str, max_pieces: int = 300_000):
@@ -28,22 +32,38 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._separator = self._tokenizer.token_to_id(_SEPARATOR)
+        if self._separator is None:
+            raise ValueError(f"the vocabulary has no {_SEPARATOR}")
         self._max_pieces = max_pieces
-        self._known: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece.  Special tokens' strings in a text are ordinary text."""
+        text = _SEPARATOR.join(pieces)
+        if text.count(_SEPARATOR) >= len(pieces) or "<|startoftext|>" in text:
+            self._tokenizer.encode_special_tokens = True
+            found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            self._tokenizer.encode_special_tokens = False
+            return [np.array(f.ids, "<u4").tobytes() for f in found]
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = [*(4 * np.flatnonzero(ids == self._separator)).tolist(), 4 * len(ids)]
+        content = ids.tobytes()
+        return [content[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text, then the end id, as little-endian unsigned 32-bit integers."""
         pieces = _PIECE.findall(text or "")
-        known = self._known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
+        if len(self._recent) > self._max_pieces:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        missing = [p for p in dict.fromkeys(pieces) if p not in recent]
+        new = [p for p in missing if p not in older]
+        recent.update((p, older[p]) for p in missing if p in older)
         if new:
-            if len(known) + len(new) > self._max_pieces:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces)) + END_OF_DOCUMENT.to_bytes(4, "little")
+            recent.update(zip(new, self._encode_new(new)))
+        return b"".join(map(recent.__getitem__, pieces)) + END_OF_DOCUMENT.to_bytes(4, "little")
 
 
 @lru_cache(maxsize=2)
