@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from math import exp, fsum
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 
 #: ASCII letters in lower case, other ASCII characters as blanks; all other bytes stay.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_STEMS = (3, 4, 5)
+#: Lengths of the beginnings that a word is known by, in bytes.
+_STEMS = (3, 4, 5, 6)
 #: Texts with a higher probability count as toxic.
 TOXIC_FROM = 0.4
 #: Rarer traits are not learned from.
@@ -27,9 +29,8 @@ def words_of(text: str | None) -> set[bytes]:
 
 
 def traits(word: bytes) -> list[int]:
-    """Hashes of what a word may be known by: itself and its first letters, which inflected forms share."""
-    letters = word.decode("utf-8", "replace")
-    return [crc32(word), *(crc32(letters[:n].encode() + b"*") for n in _STEMS if len(letters) > n)]
+    """Hashes of what a word may be known by: itself and its beginnings, which inflected forms share."""
+    return [crc32(word), *(crc32(word[:n], 1) for n in _STEMS if len(word) > n)]
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
@@ -129,29 +130,31 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_texts:
     return fit_chain(rows["text"], rows[categories].to_numpy(np.int64).reshape(len(rows), len(categories)))
 
 
-def probabilities(text: str | None, known: Callable[[bytes], tuple[int, ...]], chain: list[LinearModel]) -> list[float]:
+def probabilities(text: str | None, known: Callable[[bytes], tuple[int, ...]], weights: list[dict[int, float]],
+                  chain: list[LinearModel]) -> list[float]:
     """Each category's probability for a text; ``known`` gives a word's traits that any model uses."""
-    found = np.array(sorted({t for w in words_of(text) for t in known(w)}), np.uint32)
-    row: list[float] = []
-    for model in chain:
-        n = len(model.traits)
-        own = np.searchsorted(model.traits, found[np.isin(found, model.traits)])
-        row.append(float(_probability(model.weights[own].sum(dtype=float) + np.dot(row, model.weights[n:]) + model.constant)))
+    found, row = set().union(*map(known, words_of(text))), []
+    for own, model in zip(weights, chain):
+        before = zip(row, model.weights[len(model.traits):].tolist())
+        logit = fsum([*(own[t] for t in found if t in own), *(p * w for p, w in before), model.constant])
+        row.append(1 / (1 + exp(-max(-30.0, min(30.0, logit)))))
     return row
 
 
 def score(chain: list[LinearModel], categories: list[str]) -> Callable[..., Column]:
     """A column function: whole text to a struct with the probability of each category."""
-    used = set(np.concatenate([m.traits for m in chain]).tolist())
+    weights = [dict(zip(m.traits.tolist(), m.weights.tolist())) for m in chain]
 
     @F.pandas_udf(T.StructType([T.StructField(c, T.DoubleType()) for c in categories]))
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        used = set().union(*weights)
+
         @lru_cache(200_000)
         def known(word: bytes) -> tuple[int, ...]:
             return tuple(t for t in traits(word) if t in used)
 
         for texts in batches:
-            yield pd.DataFrame([probabilities(t, known, chain) for t in texts], columns=categories, dtype="float64")
+            yield pd.DataFrame([probabilities(t, known, weights, chain) for t in texts], columns=categories, dtype="float64")
 
     return scored
 
