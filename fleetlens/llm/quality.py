@@ -121,8 +121,11 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float =
         estimate = spark.read.parquet(f"{path}/estimate-{step}")
         if step < steps:
             far = judged.join(estimate, "group").select("group", "start", *(f"x{i}" for i in range(len(FEATURES))), _distance().alias("d"))
+            # Stored with the estimate: a small table whose size Spark knows, so that no group's texts are shuffled together.
             limit = far.groupBy("group", "start").agg(F.percentile_approx("d", core, 1000).alias("limit"))
-            estimate = _spread(far.join(limit, ["group", "start"]).where("d <= limit"))
+            estimate.join(limit, ["group", "start"]).write.parquet(f"{path}/limit-{step}")
+            near = judged.join(spark.read.parquet(f"{path}/limit-{step}"), "group").where(_distance() <= F.col("limit"))
+            estimate = _spread(near)
     best = estimate.groupBy("group").agg(F.min_by(F.struct(*(c for c in estimate.columns if c != "group")), F.struct("size", "start")).alias("best")).select("group", "best.*")
     done = texts.join(best, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     return done.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
