@@ -58,11 +58,13 @@ class PieceEncoder:
         if len(self._recent) > self._max_pieces:
             self._recent, self._older = {}, self._recent
         recent, older = self._recent, self._older
-        missing = [p for p in dict.fromkeys(pieces) if p not in recent]
-        new = [p for p in missing if p not in older]
-        recent.update((p, older[p]) for p in missing if p in older)
-        if new:
-            recent.update(zip(new, self._encode_new(new)))
+        missing = set(pieces).difference(recent)
+        if missing:
+            new = list(missing.difference(older))
+            for piece in missing.difference(new):
+                recent[piece] = older[piece]
+            if new:
+                recent.update(zip(new, self._encode_new(new)))
         return b"".join(map(recent.__getitem__, pieces)) + END_OF_DOCUMENT.to_bytes(4, "little")
 
 
