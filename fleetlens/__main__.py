@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--analyses", nargs="+", default=list(jobs.ANALYSES))
+    stream.add_argument("--console", action="store_true", help="print the analyses instead of storing them")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     query = sub.add_parser("query")
     query.add_argument("name")
@@ -64,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             messages = stream_trip_messages(spark, args.files, file_name=args.pattern, topic=args.topic)
         trigger = jobs.AVAILABLE_NOW if args.available_now else None
-        queries = jobs.run_stream(messages, args.out, args.checkpoint, tuple(args.analyses), trigger, quarantine=True)
+        queries = jobs.run_stream(messages, args.out, args.checkpoint, tuple(args.analyses), trigger, quarantine=True,
+                                  sink="console" if args.console else "parquet")
         jobs.await_all(queries)
     else:
         _query(args.name)(spark, args.data).show(args.rows, truncate=False)

@@ -20,10 +20,10 @@ from fleetlens.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 HEADER = ",".join(TRIP_COLUMNS)
 
 # Patterns of acceptable field text.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # One field per match: the comma before it, then a quoted run or plain text.
@@ -33,7 +33,7 @@ FIELD_PATTERN = r',("[^"]*"|[^,]*)'
 def cleaned_line(line: str | Column = "line") -> Column:
     """The line without one leading U+FEFF and one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:

@@ -29,6 +29,17 @@ def message_text(value: str | Column = "value") -> Column:
     return F.when(F.is_valid_utf8(v) & text.rlike(r"^\s*\{[\s\S]*\}\s*$"), text)
 
 
+def json_object(value: str | Column = "value") -> Column:
+    """The value as a variant if it is exactly one JSON object, else NULL.
+
+    The parser ignores what follows the first JSON value.  As the first item of a
+    list that must end right after it, the object can't be followed by anything.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), message_text(value), F.lit(',"end"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == "end"
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def event_time(seconds: str | Column = "timestamp") -> Column:
     """Event time from the payload's epoch seconds (not the record's own timestamp).
 
@@ -46,7 +57,7 @@ def decode_events(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
     and a number is no zone.  Works on batch and streaming frames; undecodable
     records still give a row.
     """
-    parsed = computed_once(df, [*[F.col(k) for k in keep], F.try_parse_json(message_text(column)).alias("__v")])
+    parsed = computed_once(df, [*[F.col(k) for k in keep], json_object(column).alias("__v")])
     v = F.col("__v")
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     fields = []
@@ -97,7 +108,7 @@ def field_kinds(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()
     ``__extra`` tells whether the object holds fields outside the ten.
     """
     parsed = computed_once(df, [*[F.col(k) for k in keep], F.col(column),
-                                F.try_parse_json(message_text(column)).alias("__v")])
+                                json_object(column).alias("__v")])
     v = F.col("__v")
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     cols = [*[F.col(k) for k in keep], F.col(column), is_object.alias("__object")]

@@ -53,5 +53,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         dangling_mass = dangling_mass or 0.0
         ranks = new.select("zone", "is_dangling", "rank")
         if change < tol:
-            break
-    return ranks.select("zone", "rank")
+            return ranks.select("zone", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} steps; the limit is {tol}")

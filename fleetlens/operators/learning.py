@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.labels import normalized_label
+
 FARE_FEATURES = ["trip_distance", "trip_duration_minutes", "pickup_zone", "pickup_hour"]
 
 
@@ -35,21 +37,18 @@ def train_fare_model(clean: DataFrame, max_distance: float = 100.0, max_minutes:
     time, so the model is linear in distance and duration with one-hot zone and
     hour terms.  It is fitted on plausible trips only (distance up to
     ``max_distance`` miles, duration in (0, ``max_minutes``]) so odd records do
-    not bend it.  Spark solves it by normal equations (one distributed pass)
-    while the one-hot width stays within 4,096 features, and by L-BFGS beyond
-    that; the fitted model is a small object.
+    not bend it.  Zones and hours are hashed to 1,024 features, so the model's size
+    doesn't depend on how many spellings occur, and one pass solves it by normal equations.
     """
     train = _complete(fare_features(clean)).where(
         (F.col("trip_distance") <= max_distance) & (F.col("trip_duration_minutes") > 0)
         & (F.col("trip_duration_minutes") <= max_minutes))
-    zone_index = StringIndexer(inputCol="pickup_zone", outputCol="zone_index", handleInvalid="keep")
-    encode = OneHotEncoder(inputCols=["zone_index", "pickup_hour"], outputCols=["zone_vec", "hour_vec"],
-                           handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["trip_distance", "trip_duration_minutes", "zone_vec", "hour_vec"],
-                               outputCol="features")
+    place_and_time = FeatureHasher(inputCols=["pickup_zone", "pickup_hour"], outputCol="place_and_time",
+                                   categoricalCols=["pickup_hour"], numFeatures=1024)
+    assemble = VectorAssembler(inputCols=["trip_distance", "trip_duration_minutes", "place_and_time"], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="prediction",
-                                  solver="auto", regParam=1e-6)
-    return Pipeline(stages=[zone_index, encode, assemble, regression]).fit(train)
+                                  solver="normal", regParam=1e-6)
+    return Pipeline(stages=[place_and_time, assemble, regression]).fit(train)
 
 
 def score_fares(model: PipelineModel, clean: DataFrame) -> DataFrame:
@@ -77,17 +76,24 @@ def hourly_demand_profiles(clean: DataFrame) -> DataFrame:
                          *[(F.col(str(h)) / total).alias(f"h{h:02d}") for h in hours])
 
 
-def demand_clusters(clean: DataFrame, k: int = 4, seed: int = 42, min_trips: int = 1) -> DataFrame:
-    """Groups pickup zones by the shape of their hourly demand (k-means on hour shares).
+def demand_clusters(clean: DataFrame, k: int = 4, seed: int = 42, prior_trips: float = 200.0) -> DataFrame:
+    """Groups pickup zones by the shape of their hourly demand (weighted k-means on hour shares).
 
-    One row per zone: pickup_zone, cluster, trips, peak_hour.  The profile table
-    has one row per zone, so clustering it is cheap whatever the trip count.
+    One row per normalized zone name: pickup_zone, cluster, trips, peak_hour.  Each zone
+    counts by its trips.  Its profile is mixed with that of all trips as if it had
+    ``prior_trips`` more of those, so that a zone of a few trips, whose hours are chance,
+    joins the zones of ordinary demand instead of a cluster of its own.
     """
-    profiles = hourly_demand_profiles(clean).where(F.col("trips") >= min_trips)
-    shares = [f"h{h:02d}" for h in range(24)]
-    vec = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    peak = F.array_position(F.array(*[F.col(s) for s in shares]), F.array_max(F.array(*[F.col(s) for s in shares])))
-    return (model.transform(vec)
-            .select("pickup_zone", F.col("cluster").cast("int").alias("cluster"), "trips",
-                    (peak - 1).cast("int").alias("peak_hour")))
+    hours = [f"h{h:02d}" for h in range(24)]
+    spelled = hourly_demand_profiles(clean).where("trips > 0")
+    counts = spelled.groupBy(normalized_label("pickup_zone").alias("pickup_zone")).agg(
+        *(F.sum(F.col(h) * F.col("trips")).alias(h) for h in hours), F.sum("trips").alias("trips"))
+    overall = counts.agg(F.sum("trips").alias("all"), *(F.sum(h).alias(h) for h in hours)).first()
+    if not overall["all"]:
+        return counts.selectExpr("pickup_zone", "0 AS cluster", "trips", "0 AS peak_hour")
+    shares = [((F.col(h) + prior_trips * overall[h] / overall["all"]) / (F.col("trips") + prior_trips)).alias(f"s{h}") for h in hours]
+    vec = VectorAssembler(inputCols=[f"s{h}" for h in hours], outputCol="features").transform(counts.select("*", *shares))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="trips").fit(vec)
+    by_hour = F.array(*hours)
+    return model.transform(vec).select("pickup_zone", F.col("cluster").cast("int").alias("cluster"), "trips",
+                                       (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int").alias("peak_hour"))

@@ -18,6 +18,9 @@ ZONE_ANALYSIS = "zone_analysis"
 PAYMENT_ANALYSIS = "payment_analysis"
 POPULAR_ROUTES = "popular_routes"
 PROFILE = "profile"
+PASSENGER_ANALYSIS = "passenger_analysis"
+OVERALL_STATS = "overall_stats"
+FARE_DISTRIBUTION = "fare_distribution"
 
 
 def run_concurrently(steps: list[Callable[[], None]], workers: int = 4) -> None:
@@ -35,7 +38,8 @@ def profile(raw: DataFrame, profile_dir: str) -> dict[str, DataFrame]:
     """Shape, schema, column statistics, missing values and anomaly counts of the raw table.
 
     All counts come from one aggregation over one scan; its single row is stored
-    and the five profile tables are derived from it and stored beside it.
+    and the profile tables are derived from it and stored beside it, with a preview
+    of the first rows.
     """
     spark = raw.sparkSession
     aggs = (profiling.describe_aggregates(raw.schema) + profiling.null_aggregates(raw.schema)
@@ -49,6 +53,7 @@ def profile(raw: DataFrame, profile_dir: str) -> dict[str, DataFrame]:
         "describe_columns": profiling.describe_from(wide, raw.schema),
         "null_profile": profiling.nulls_from(wide, raw.schema),
         "anomaly_audit": wide.select(*profiling.AUDIT_RULES),
+        "preview": profiling.preview(raw),
     }
     run_concurrently([lambda n=name, df=df: write_parquet(df, f"{profile_dir}/{n}") for name, df in tables.items()])
     return {name: spark.read.parquet(f"{profile_dir}/{name}") for name in tables}
@@ -59,7 +64,8 @@ def run_batch(trips: DataFrame, output_dir: str, max_fare: float = 500.0, route_
 
     Outputs below ``output_dir``, each replacing an earlier run's:
     ``profile/`` (Parquet), ``clean_data`` (15-column Parquet), ``zone_analysis``,
-    ``payment_analysis`` and ``popular_routes`` (header CSV).  The raw table is
+    ``payment_analysis``, ``popular_routes``, ``passenger_analysis``, ``overall_stats``
+    and ``fare_distribution`` (header CSV).  The raw table is
     read twice, by the profile and the cleaning, which run side by side; the
     reports read the stored clean table, so the repeat-removal shuffle runs once.
     """
@@ -75,6 +81,9 @@ def run_batch(trips: DataFrame, output_dir: str, max_fare: float = 500.0, route_
         lambda: write_report_csv(reports.zone_summary(clean), f"{output_dir}/{ZONE_ANALYSIS}"),
         lambda: write_report_csv(reports.payment_summary(clean), f"{output_dir}/{PAYMENT_ANALYSIS}"),
         lambda: write_report_csv(reports.top_routes(clean, route_limit), f"{output_dir}/{POPULAR_ROUTES}"),
+        lambda: write_report_csv(reports.passenger_summary(clean), f"{output_dir}/{PASSENGER_ANALYSIS}"),
+        lambda: write_report_csv(reports.overall_stats(clean), f"{output_dir}/{OVERALL_STATS}"),
+        lambda: write_report_csv(reports.fare_distribution(clean), f"{output_dir}/{FARE_DISTRIBUTION}"),
     ])
     original = profiles["table_shape"].select(F.col("row_count").alias("original_records"),
                                               F.lit(0).cast("long").alias("clean_records"))

@@ -132,16 +132,9 @@ SELECT *, (epoch(dropoff_datetime) - epoch(pickup_datetime)) / 60::DOUBLE AS tri
 
 
 def append_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads each exported file as one delivery into a lasting clean table; returns the table.
-
-    Files are loaded newest name first and the first file is delivered a second
-    time, so the result also shows that order and repeats do not matter.
-    """
+    """Loads all exported files into a lasting clean table, delivers them again, and returns the table."""
     table = f"{scratch_dir(spark, 'append_clean_trips')}/table"
     lines = read_trip_export_lines(spark, data_dir)
-    files = sorted((r.file_name for r in lines.select("file_name").distinct().collect()), reverse=True)
-    deliveries.load_deliveries(spark, lines, table, files + files[:1])
-    stored = deliveries.read_clean_table(spark, table)
-    if stored is None:
-        return cleaning.clean_trips(accepted_trips(parse_export_lines(lines)).select(*TRIP_COLUMNS)).limit(0)
-    return stored.select(*CLEAN_COLUMNS)
+    deliveries.load_deliveries(spark, lines, table)
+    deliveries.load_deliveries(spark, lines, table)
+    return deliveries.read_clean_table(spark, table)

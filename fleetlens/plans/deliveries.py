@@ -1,78 +1,41 @@
-"""A lasting clean trips table loaded one exported file (delivery) at a time.
+"""A lasting clean trips table, loaded from exported files as they are delivered.
 
-Layout below the table folder::
-
-    rows/delivery=<id>/pickup_date=<date>/part-*.parquet   rows new in that delivery
-    _staging/delivery=<id>/                                 the delivery's clean rows, before the merge
-    _deliveries/<id>                                        commit marker, names the file
-
-A delivery counts only once its marker exists, and the marker is written after
-its rows are committed, so a failed load leaves nothing readers can see and a
-retry simply rewrites the delivery's folder.  New rows are the delivery's clean
-rows minus rows already in the table, compared on all 12 trip columns (NULL-safe)
-and only within the pickup dates the delivery touches, so a load reads a few
-date partitions, not the whole table.
+All waiting files are parsed and merged as one set.  Rows are merged on all 12 trip
+columns, so a row that is stored already is not added again; then the files are
+recorded.  A load that breaks off in between is simply done again.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import cleaning
 from fleetlens.operators.csv_lines import accepted_trips, parse_export_lines
-from fleetlens.schemas import CLEAN_COLUMNS, TRIP_COLUMNS
-from fleetlens.sources.sinks import list_children, partition_filter, path_exists, write_marker
-
-
-def delivery_id(file_name: str) -> str:
-    return hashlib.sha1(file_name.encode("utf-8")).hexdigest()[:20]
-
+from fleetlens.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from fleetlens.sources.merged import MergedTable, read_merged
 
-def loaded_deliveries(spark: SparkSession, table: str) -> list[str]:
-    return list_children(spark, f"{table}/_deliveries")
+_DERIVED = ("trip_duration_minutes", "fare_per_mile", "tip_percentage")
+CLEAN_SCHEMA = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields] + [f"{c} double" for c in _DERIVED])
+_HOUR = "coalesce(date_format(pickup_datetime, 'yyyyMMddHH'), 'none')"
 
 
-def read_clean_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The committed rows of the table (15 clean columns plus pickup_date), or None if empty."""
-    ids = loaded_deliveries(spark, table)
-    paths = [f"{table}/rows/delivery={i}" for i in ids if path_exists(spark, f"{table}/rows/delivery={i}")]
-    if not paths:
-        return None
-    return spark.read.option("basePath", f"{table}/rows").parquet(*paths).drop("delivery")
+def loaded_files(spark: SparkSession, table: str) -> DataFrame:
+    """Names of the files that the table holds."""
+    return read_merged(spark, f"{table}/deliveries", "file_name string")
 
 
-def load_delivery(spark: SparkSession, lines: DataFrame, table: str, file_name: str) -> bool:
-    """Merges one exported file into the table; False when it was loaded before."""
-    did = delivery_id(file_name)
-    if did in loaded_deliveries(spark, table):
-        return False
-    parsed = parse_export_lines(lines.where(F.col("file_name") == file_name))
-    staged = f"{table}/_staging/delivery={did}"
-    (cleaning.clean_trips(accepted_trips(parsed).select(*TRIP_COLUMNS))
-     .withColumn("pickup_date", F.to_date("pickup_datetime")).write.mode("overwrite").parquet(staged))
-    rows = spark.read.parquet(staged)
-    existing = read_clean_table(spark, table)
-    if existing is not None:
-        pruned = partition_filter(rows, "pickup_date")
-        if pruned is not None:
-            existing = existing.where(pruned)
-        else:
-            dates = rows.select("pickup_date").distinct()
-            existing = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_semi")
-        same = None
-        for c in TRIP_COLUMNS:
-            cond = rows[c].eqNullSafe(existing[c])
-            same = cond if same is None else same & cond
-        rows = rows.join(existing, same, "left_anti")
-    rows.select(*CLEAN_COLUMNS, "pickup_date").write.mode("overwrite").partitionBy("pickup_date") \
-        .parquet(f"{table}/rows/delivery={did}")
-    write_marker(spark, f"{table}/_deliveries/{did}", file_name)
-    return True
+def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table's 15 clean columns; no rows before the first load."""
+    return read_merged(spark, f"{table}/rows", CLEAN_SCHEMA)
 
 
-def load_deliveries(spark: SparkSession, lines: DataFrame, table: str, file_names: list[str]) -> list[str]:
-    """Loads files in the given order; returns those that were new."""
-    return [f for f in file_names if load_delivery(spark, lines, table, f)]
+def load_deliveries(spark: SparkSession, lines: DataFrame, table: str) -> int:
+    """Merges all files among ``lines`` that were not loaded before; returns how many there were."""
+    waiting = lines.select("file_name").distinct().join(loaded_files(spark, table), "file_name", "left_anti")
+    names = MergedTable(f"{table}/deliveries", ["file_name"], "substring(sha1(file_name), 1, 1)")
+    n = waiting.count()
+    if n:
+        parsed = parse_export_lines(lines.join(waiting, "file_name", "left_semi"))
+        MergedTable(f"{table}/rows", TRIP_COLUMNS, _HOUR).merge(cleaning.clean_trips(accepted_trips(parsed).select(*TRIP_COLUMNS)))
+        names.merge(waiting)
+    return n

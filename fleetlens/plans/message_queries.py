@@ -15,6 +15,7 @@ from fleetlens.operators.lateness import late_events
 from fleetlens.schemas import DECODED_COLUMNS, EVENT_FIELD_KINDS, EVENT_FIELDS
 from fleetlens.session import scratch_dir, stream_session
 from fleetlens.sources.sinks import write_parquet
+from fleetlens.sources.merged import read_merged
 from fleetlens.sources.tables import read_trip_messages, stream_trip_messages
 from fleetlens.streaming import analyses, jobs
 
@@ -245,7 +246,7 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.start_distinct_events(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                                    jobs.AVAILABLE_NOW)
     jobs.await_all([q])
-    return spark.read.parquet(f"{root}/table").select(*DECODED_COLUMNS)
+    return read_merged(spark, f"{root}/table", jobs.DISTINCT_EVENTS_SCHEMA).select(*DECODED_COLUMNS)
 
 
 STREAM_DISTINCT_ZONE_STATS_SQL = f"""WITH {DECODED_CTE},
@@ -271,9 +272,7 @@ def stream_zone_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.start_zone_stats_upsert(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                                      jobs.AVAILABLE_NOW)
     jobs.await_all([q])
-    return spark.read.parquet(f"{root}/table").select(
-        "window_start", "window_end", "pickup_zone", "total_trips", "avg_fare", "avg_distance", "total_revenue",
-        "avg_passengers")
+    return read_merged(spark, f"{root}/table", jobs.ZONE_STATS_SCHEMA)
 
 
 STREAM_TRIP_ARCHIVE_SQL = f"""WITH {DECODED_CTE}
@@ -342,7 +341,7 @@ def topic_backfill_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four analyses started at once, each to its own sink, with the quarantine beside them.
+    """All analyses started at once, each to its own sink, with the quarantine beside them.
 
     Returns one row per sink with the number of rows it stored.
     """

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import cleaning, graph, learning
 from fleetlens.plans.batch_job import run_batch
+from fleetlens.plans.deliveries import CLEAN_SCHEMA
 from fleetlens.plans.sql_parts import CLEAN_CTE, VALID_SQL
-from fleetlens.schemas import CLEAN_COLUMNS
 from fleetlens.session import scratch_dir
 from fleetlens.sources.sinks import write_partitions
 from fleetlens.sources.tables import read_trip_records
@@ -39,7 +39,7 @@ def clean_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips stored split by pickup date; returns the stored table read back."""
     path = f"{scratch_dir(spark, 'clean_trips_by_day')}/table"
     store_clean_by_day(cleaning.clean_trips(read_trip_records(spark, data_dir)), path)
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS, "pickup_date")
+    return spark.read.schema(f"{CLEAN_SCHEMA}, pickup_date date").parquet(path)
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:

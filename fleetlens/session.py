@@ -77,10 +77,13 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     A stateful stream keeps its shuffle partition count, and so its number of
     state stores, for the life of its checkpoint.  The child shares the
     SparkContext and checkpoint folder but has its own SQL settings, so the
-    choice does not leak into the caller's batch work.  The default is one state
-    partition per core of the cluster.
+    choice does not leak into the caller's batch work.  The default is the session's
+    setting ``spark.fleetlens.statePartitions``, or 16; set it for the largest cluster
+    that the stream will run on.
     """
     child = ensure_utc(spark.newSession())
-    n = state_partitions or spark.sparkContext.defaultParallelism
+    n = state_partitions or int(spark.conf.get("spark.fleetlens.statePartitions", "16"))
     child.conf.set("spark.sql.shuffle.partitions", str(n))
+    # A busy key's sessions are merged where its events are read, before they meet in one task.
+    child.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     return child

@@ -1,0 +1,106 @@
+"""Parquet tables that are kept up to date by merging rows by key.
+
+Layout below the table's folder::
+
+    versions/<number>-<run>/part=<value>/part-*.parquet   rows of the parts that one merge changed
+    manifests/<number>                                    where each part of the table lies
+
+Readers follow the newest manifest.  A merge writes its parts to a new folder and then
+adds the next manifest, in one rename.  A merge that breaks off before that leaves the
+table as it was, and repeating a merge leaves the same rows.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetlens.sources.sinks import list_children
+
+_PART = "part"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _manifest(spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest manifest (0 if there is none) and the folder of each part."""
+    numbers = [int(name) for name in list_children(spark, f"{table}/manifests") if name.isdigit()]
+    if not numbers:
+        return 0, {}
+    text = spark.read.text(f"{table}/manifests/{max(numbers):012d}", wholetext=True).first()[0]
+    return max(numbers), json.loads(text)
+
+
+def _publish(spark: SparkSession, table: str, number: int, parts: dict[str, str]) -> None:
+    """Adds a manifest under its final name only when it is complete."""
+    draft, fs = _file_system(spark, f"{table}/manifests/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
+    try:
+        out.write(bytearray(json.dumps(parts, sort_keys=True).encode()))
+    finally:
+        out.close()
+    if not fs.rename(draft, _file_system(spark, f"{table}/manifests/{number:012d}")[0]):
+        raise RuntimeError(f"another writer has published manifest {number} of {table}")
+
+
+def read_merged(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
+    """The table's rows as of the newest manifest; no rows if nothing was merged yet."""
+    folders = [f"{table}/{folder}" for folder in _manifest(spark, table)[1].values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+class MergedTable:
+    """Merges batches into a table; one writer at a time.
+
+    Folders that its own merges have replaced are removed two merges later, so readers
+    that have just begun can finish.  What earlier runs left stays.
+    """
+
+    def __init__(self, table: str, keys: list[str], part: str):
+        """``part``, an SQL expression, splits the table: a text of letters and digits that the keys decide.
+
+        A merge rewrites the parts that its rows belong to, so their number should grow
+        with the table, as hours do.
+        """
+        self.table, self.keys, self.part = table, keys, part
+        self._own: set[str] = set()
+        self._replaced: list[list[str]] = []
+
+    def merge(self, batch: DataFrame) -> None:
+        """Replaces rows with the batch's keys (compared NULL-safe) and adds the others."""
+        spark = batch.sparkSession
+        number, parts = _manifest(spark, self.table)
+        version = f"versions/{number + 1}-{uuid.uuid4().hex[:12]}"
+        changes_path, rows_path = f"{self.table}/{version}-changes", f"{self.table}/{version}"
+        batch.withColumn(_PART, F.expr(self.part)).write.parquet(changes_path)
+        changes = spark.read.schema(T.StructType([*batch.schema.fields, T.StructField(_PART, T.StringType())])).parquet(changes_path)
+        touched = [row[0] for row in changes.select(_PART).distinct().collect()]
+
+        old = [f"{self.table}/{parts[p]}" for p in touched if p in parts]
+        merged = changes
+        if old:
+            stored = spark.read.schema(batch.schema).parquet(*old).withColumn(_PART, F.expr(self.part))
+            same = [stored[k].eqNullSafe(changes[k]) for k in self.keys]
+            merged = stored.join(changes.select(*self.keys), same, "left_anti").unionByName(changes)
+        merged.hint("rebalance", _PART).write.partitionBy(_PART).parquet(rows_path)
+
+        now = {p: f"{version}/{_PART}={p}" for p in touched}
+        _publish(spark, self.table, number + 1, parts | now)
+        self._clean_up(spark, [parts[p] for p in touched if p in parts] + [f"manifests/{number:012d}"], f"{version}-changes")
+        self._own |= {*now.values(), f"manifests/{number + 1:012d}"}
+
+    def _clean_up(self, spark: SparkSession, replaced: list[str], changes: str) -> None:
+        """Removes this merge's intermediate rows, and what this object wrote and replaced a while ago."""
+        self._replaced.append([r for r in replaced if r in self._own])
+        done = self._replaced.pop(0) if len(self._replaced) > 2 else []
+        for folder in [changes, *done]:
+            path, fs = _file_system(spark, f"{self.table}/{folder}")
+            fs.delete(path, True)
+            self._own.discard(folder)

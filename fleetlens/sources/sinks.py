@@ -1,4 +1,4 @@
-"""Writers: Parquet and CSV tables, streaming sinks, the message topic, merges."""
+"""Writers: Parquet and CSV tables, streaming sinks, the message topic."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import TRIP_TOPIC
 
-# CSV options that keep text exactly as written (Spark trims blanks on write by default).
-_CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+# CSV options that keep text exactly as written (Spark trims blanks on write by default).  NULL has a
+# marker of its own, so that it differs from an empty text, which is written as two quotes.
+_CSV_TEXT_OPTIONS = {"header": "true", "nullValue": r"\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
@@ -29,8 +30,10 @@ def write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
     Spark writes the new partitions into a staging folder and swaps them in at
     job commit, so readers do not see a partition while it is half written.
+    Rows are dealt by partition first, large partitions to several tasks, so
+    that each gets a few files however many tasks made the rows.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 
@@ -62,18 +65,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Creates a small file (a commit or manifest marker), replacing an earlier one."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(conf).create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def write_stream(df: DataFrame, name: str, fmt: str = "console", mode: str = "complete",
                  checkpoint: str | None = None, trigger: dict | None = None, path: str | None = None,
                  partition_by: tuple[str, ...] = (), options: dict | None = None) -> StreamingQuery:
@@ -140,50 +131,3 @@ def write_kafka(df: DataFrame, servers: str = "localhost:9092", topic: str = TRI
     out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
     return None
 
-
-def partition_filter(changes: DataFrame, column: str, limit: int = 10_000):
-    """A static filter on the partition values present in ``changes``, or None past ``limit``.
-
-    Spark's dynamic partition pruning does not fire for a semi-join against a
-    small change set, so the distinct partition values (a handful of dates per
-    micro-batch or delivery) are read first and turned into a literal filter
-    that prunes partitions at planning time.
-    """
-    values = [r[0] for r in changes.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        return None
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    return cond | F.col(column).isNull() if len(present) < len(values) else cond
-
-
-def merge_into_table(batch: DataFrame, table: str, keys: list[str], partition_col: str, staging: str) -> None:
-    """Upserts ``batch`` into a Parquet table by ``keys``, rewriting only touched partitions.
-
-    The new content of each touched partition (old rows whose key is not in the
-    batch, plus the batch rows) is first written to ``staging`` and then swapped
-    in with a dynamic partition overwrite.  Keys are compared NULL-safe.  Running
-    the same batch twice gives the same table, so a replayed micro-batch after a
-    restart changes nothing.
-    """
-    spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{staging}/changes")
-    changes = spark.read.parquet(f"{staging}/changes")
-    if path_exists(spark, table):
-        old = spark.read.schema(changes.schema).parquet(table)
-        pruned = partition_filter(changes, partition_col)
-        if pruned is not None:
-            old = old.where(pruned)
-        else:
-            touched = changes.select(partition_col).distinct()
-            old = old.join(touched, old[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(changes[k])
-            cond = c if cond is None else cond & c
-        kept = old.join(changes.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(changes)
-    else:
-        merged = changes
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{staging}/merged")
-    write_partitions(spark.read.schema(changes.schema).parquet(f"{staging}/merged"), table, partition_col)

@@ -5,8 +5,8 @@ Sinks are chosen for exactly-once results after a restart:
 * ``complete`` output: each micro-batch replaces the stored result.
 * ``append`` output: Spark's file sink, whose commit log makes files appear only
   when a micro-batch commits and never twice.
-* ``update`` output: a merge into a Parquet table by key, rewriting only the
-  partitions a micro-batch touches; replaying a batch changes nothing.
+* ``update`` output: a merge into a table by key (see ``sources.merged``), rewriting
+  only the hours a micro-batch touches; replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.events import decode_events, undecodable_messages
 from fleetlens.operators.profiling import anomalous_trips
-from fleetlens.sources.sinks import (
-    merge_into_table, overwrite_each_batch, write_stream, write_stream_batches,
-)
+from fleetlens.schemas import EVENT_SCHEMA
+from fleetlens.sources.merged import MergedTable
+from fleetlens.sources.sinks import overwrite_each_batch, write_stream, write_stream_batches
 from fleetlens.streaming import analyses
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -32,8 +32,16 @@ ANALYSES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "demand_ranking": (lambda e: analyses.flatten_window(analyses.windowed_demand(e)), "complete"),
     "payment_statistics": (lambda e: analyses.flatten_window(analyses.windowed_payment_stats(e)), "complete"),
     "anomalies": (anomalous_trips, "append"),
+    "demand_spikes": (lambda e: analyses.flatten_window(analyses.demand_spikes(e)), "complete"),
 }
 
+# Columns of the tables that streams keep up to date by merging.
+ZONE_STATS_SCHEMA = ("window_start timestamp, window_end timestamp, pickup_zone string, total_trips bigint, avg_fare double, "
+                     "avg_distance double, total_revenue double, avg_passengers double")
+DISTINCT_EVENTS_SCHEMA = ("value binary, partition int, offset bigint, "
+                          + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
+                          + ", pickup_datetime timestamp")
+
 
 def start_to_parquet(df: DataFrame, name: str, path: str, checkpoint: str, mode: str,
                      trigger: dict | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
@@ -48,16 +56,20 @@ def start_to_parquet(df: DataFrame, name: str, path: str, checkpoint: str, mode:
 
 def run_stream(messages: DataFrame, out_root: str, checkpoint_root: str,
                analyses_to_run: tuple[str, ...] = ("zone_statistics",), trigger: dict | None = None,
-               quarantine: bool = False) -> list[StreamingQuery]:
+               quarantine: bool = False, sink: str = "parquet") -> list[StreamingQuery]:
     """Decodes the topic and starts each named analysis as its own query.
 
     Each query has its own checkpoint and output folder below the two roots.
     With ``quarantine``, faulty records are also appended to ``undecodable_messages``.
+    With ``sink="console"`` the analyses are printed after each micro-batch instead of stored.
     """
     events = decode_events(messages)
     queries = []
     for name in analyses_to_run:
         build, mode = ANALYSES[name]
+        if sink == "console":
+            queries.append(write_stream(build(events), name, "console", mode, f"{checkpoint_root}/{name}", trigger))
+            continue
         queries.append(start_to_parquet(build(events), name, f"{out_root}/{name}", f"{checkpoint_root}/{name}",
                                         mode, trigger))
     if quarantine:
@@ -100,10 +112,10 @@ def start_zone_stats_upsert(messages: DataFrame, table: str, checkpoint: str, tr
     """Keeps a lasting per-minute zone statistics table up to date by merging changed windows."""
     stats = analyses.windowed_zone_stats(decode_events(messages), watermark=watermark)
 
+    stored = MergedTable(table, ["window_start", "pickup_zone"], "date_format(window_start, 'yyyyMMddHH')")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = analyses.flatten_window(batch).withColumn("window_date", F.to_date("window_start"))
-        merge_into_table(changed, table, ["window_start", "pickup_zone"], "window_date",
-                         f"{checkpoint}/staging/batch={batch_id}")
+        stored.merge(analyses.flatten_window(batch))
 
     return write_stream_batches(stats, "zone_stats_upsert", merge, "update", f"{checkpoint}/state", trigger)
 
@@ -124,11 +136,12 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 def start_distinct_events(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintains a table with one row per distinct message value (its first delivery)."""
     firsts = first_deliveries(messages)
+    # The event hour is part of the value; values without one are spread by their hash.
+    hour = "coalesce(date_format(pickup_datetime, 'yyyyMMddHH'), concat('none', pmod(xxhash64(value), 64)))"
+    stored = MergedTable(table, ["value"], hour)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_events(batch, keep=("value", "partition", "offset"))
-        changed = decoded.withColumn("event_date", F.to_date("pickup_datetime"))
-        merge_into_table(changed, table, ["value"], "event_date", f"{checkpoint}/staging/batch={batch_id}")
+        stored.merge(decode_events(batch, keep=("value", "partition", "offset")))
 
     return write_stream_batches(firsts, "distinct_events", merge, "update", f"{checkpoint}/state", trigger)
 

@@ -1,0 +1,57 @@
+"""Merged tables: upserts by key, replays after a crash at any step, and bounded disk use."""
+
+import os
+
+import pytest
+
+from fleetlens.sources import merged
+from fleetlens.sources.merged import MergedTable, read_merged
+
+SCHEMA = "k int, v int"
+
+
+def rows(spark, table):
+    return sorted(tuple(r) for r in read_merged(spark, table, SCHEMA).collect())
+
+
+def writer(table):
+    return MergedTable(table, ["k"], "coalesce(string(k % 3), 'none')")
+
+
+def test_merge_replaces_rows_by_key(spark, scratch):
+    assert rows(spark, f"{scratch}/t") == []
+    table = writer(f"{scratch}/t")
+    table.merge(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], SCHEMA))
+    table.merge(spark.createDataFrame([(2, 2), (5, 2)], SCHEMA))
+    writer(f"{scratch}/t").merge(spark.createDataFrame([(5, 3), (6, 3)], SCHEMA))
+    assert rows(spark, f"{scratch}/t") == [(1, 1), (2, 2), (3, 1), (5, 3), (6, 3)]
+
+
+@pytest.mark.parametrize("step", ["_manifest", "_publish", "_clean_up"])
+def test_crash_and_replay_lose_nothing(spark, scratch, monkeypatch, step):
+    path = f"{scratch}/t"
+    writer(path).merge(spark.createDataFrame([(1, 1), (2, 1), (None, 1)], SCHEMA))
+    batch = spark.createDataFrame([(2, 2), (4, 2), (None, 2)], SCHEMA)
+
+    def crash(*args):
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(MergedTable if step == "_clean_up" else merged, step, crash)
+        with pytest.raises(OSError):
+            writer(path).merge(batch)
+    after = [(1, 1), (2, 2), (4, 2)]
+    before = {tuple(r) for r in read_merged(spark, path, SCHEMA).collect()}
+    assert before == ({*after, (None, 2)} if step == "_clean_up" else {(1, 1), (2, 1), (None, 1)})
+    writer(path).merge(batch)
+    assert {tuple(r) for r in read_merged(spark, path, SCHEMA).collect()} == {*after, (None, 2)}
+    assert read_merged(spark, path, SCHEMA).count() == 4
+
+
+def test_disk_use_stays_flat(spark, scratch):
+    table, files = writer(f"{scratch}/t"), []
+    for n in range(12):
+        table.merge(spark.createDataFrame([(k, n) for k in range(6)], SCHEMA).coalesce(1))
+        files.append(sum(len(names) for _, _, names in os.walk(f"{scratch}/t")))
+    assert files[-1] <= files[4] + 8 * 2 * 2  # only empty version folders' success marks are left
+    assert rows(spark, f"{scratch}/t") == [(k, 11) for k in range(6)]

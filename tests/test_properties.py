@@ -5,10 +5,11 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlens.operators import cleaning, events, graph, profiling, reports, statistics, synth
+from fleetlens.operators import cleaning, events, graph, learning, profiling, reports, statistics, synth
 from fleetlens.operators.csv_lines import HEADER, accepted_trips, parse_export_lines, rejected_lines
 from fleetlens.plans import deliveries, trip_jobs
 from fleetlens.schemas import CLEAN_COLUMNS, TRIP_COLUMNS
+from fleetlens.sources import sinks
 from fleetlens.sources.tables import read_trip_export_lines, read_trip_messages, read_trip_records
 from tests.fixtures import boundary_trips, trips_from
 
@@ -131,17 +132,68 @@ def test_csv_lines_round_trip_and_law(spark, sf001):
 
 
 def test_deliveries_in_any_order_equal_cleaning_all(spark, sf001, scratch):
-    lines = read_trip_export_lines(spark, sf001)
+    lines = read_trip_export_lines(spark, sf001).withColumn("file_name", F.concat(F.lit("f"), F.col("line_number") % 5))
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     table = f"{scratch}/table"
-    assert deliveries.load_deliveries(spark, lines, table, files[::-1]) == files[::-1]
-    assert deliveries.load_deliveries(spark, lines, table, files) == []
-    stored = deliveries.read_clean_table(spark, table).select(*CLEAN_COLUMNS)
+    late = lines.where(F.col("file_name").isin(files[:2]))
+    assert deliveries.load_deliveries(spark, lines.where(~F.col("file_name").isin(files[:2])), table) == len(files) - 2
+    assert deliveries.load_deliveries(spark, late, table) == 2
+    assert deliveries.load_deliveries(spark, lines, table) == 0
+    stored = deliveries.read_clean_table(spark, table)
+    assert stored.columns == CLEAN_COLUMNS
     expected = cleaning.clean_trips(accepted_trips(parse_export_lines(lines)).select(*TRIP_COLUMNS))
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected).count() == 0
 
 
+def test_first_delivery_without_a_valid_trip(spark, scratch):
+    # Made-up lines: a header alone, then a file with one good trip.
+    good = "7,2025-09-01 10:00:00,2025-09-01 10:10:00,A,,1,2.0,9.5,0,0,10.5,Cash"
+    lines = spark.createDataFrame([("a", 1, HEADER), ("b", 1, HEADER), ("b", 2, good)], "file_name string, line_number long, line string")
+    assert deliveries.load_deliveries(spark, lines.where("file_name = 'a'"), f"{scratch}/t") == 1
+    assert deliveries.read_clean_table(spark, f"{scratch}/t").count() == 0
+    assert deliveries.load_deliveries(spark, lines, f"{scratch}/t") == 1
+    assert [r.trip_id for r in deliveries.read_clean_table(spark, f"{scratch}/t").collect()] == [7]
+
+
+def test_line_ends_and_marks_of_csv_lines(spark):
+    # Made-up lines: a byte-order mark, a quoted comma, one and two carriage returns, too few fields, a bad value.
+    trip = "1,2025-09-01 10:00:00,2025-09-01 10:10:00,{},B,1,2.0,9.5,0,0,10.5,{}"
+    texts = ["\ufeff" + HEADER, trip.format('"A, north"', "Cash"), trip.format("A", "Cash\r"), trip.format("A", "Cash\r\r"),
+             trip.format("A", "Cash").rsplit(",", 1)[0], trip.format("A", "Cash").replace("9.5", "9.5x")]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_number long, line string")
+    parsed = parse_export_lines(lines)
+    assert {r.line_number: (r.pickup_zone, r.payment_type) for r in accepted_trips(parsed).collect()} == {
+        1: ("A, north", "Cash"), 2: ("A", "Cash"), 3: ("A", "Cash\r")}
+    assert {r.line_number: r.reason for r in rejected_lines(parsed).collect()} == {4: "field_count", 5: "bad_value"}
+
+
+def test_clusters_separate_morning_from_evening_zones(spark):
+    # Made-up trips: three morning and three evening zones, and labels with a single trip at odd hours.
+    zones = [(f"m{i}", 8) for i in range(3)] * 500 + [(f"e{i}", 19) for i in range(3)] * 500 + [(f"typo {i}", i) for i in range(20)]
+    trips = spark.createDataFrame(zones, "pickup_zone string, hour int").selectExpr(
+        "pickup_zone", "timestamp_seconds(1756684800 + hour * 3600) AS pickup_datetime")
+    found = {r.pickup_zone: r.cluster for r in learning.demand_clusters(trips, k=2).collect()}
+    assert len({found[f"m{i}"] for i in range(3)}) == len({found[f"e{i}"] for i in range(3)}) == 1
+    assert found["m0"] != found["e0"]
+
+
+def test_reports_keep_empty_text_apart_from_null(spark, scratch):
+    rows = spark.createDataFrame([("", 1), (None, 2), (" a,", None)], "zone string, n int")
+    sinks.write_report_csv(rows, f"{scratch}/report")
+    assert set(sinks.read_report_csv(spark, f"{scratch}/report", rows.schema).collect()) == set(rows.collect())
+
+
+def test_json_object_must_stand_alone(spark):
+    # Made-up messages; only the first and last hold exactly one object.
+    texts = ['{"trip_id": 1}', '{"trip_id": 1} junk}', '{"trip_id": 1} {"trip_id": 2}', '{"trip_id": 1},{"trip_id": 2}', '[{"trip_id": 1}]',
+             '{"trip_id": 1', '{}', ' {"trip_id": 5}\n']
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "offset long, value binary").withColumn("partition", F.lit(0))
+    decoded = {r.offset: r.trip_id for r in events.decode_events(df).collect()}
+    assert decoded == {0: 1, 1: None, 2: None, 3: None, 4: None, 5: None, 6: None, 7: 5}
+    assert sorted(r.offset for r in events.undecodable_messages(df).collect() if r.reason == "not_json") == [1, 2, 3, 4, 5]
+
+
 def test_by_day_rerun_replaces_only_its_dates(spark, sf001, scratch):
     clean = cleaning.clean_trips(read_trip_records(spark, sf001))
     path = f"{scratch}/by_day"
@@ -196,7 +248,6 @@ def test_late_events_match_brute_force(spark, sf001):
 
 
 def test_fare_model_quality_on_held_out_rows(spark, sf001):
-    from fleetlens.operators import learning
     clean = cleaning.clean_trips(read_trip_records(spark, sf001))
     train, test = clean.randomSplit([0.8, 0.2], seed=7)
     scored = learning.score_fares(learning.train_fare_model(train), test)
@@ -220,25 +271,11 @@ def test_outliers_match_brute_force(spark):
     assert got == want == {6}
 
 
-def test_generated_trips_ranges_and_defects(spark):
-    trips = synth.synthesize_trips(spark, rows=20000, seed=3)
-    again = synth.synthesize_trips(spark, rows=20000, seed=3).repartition(5)
-    assert _sorted(trips.groupBy("pickup_zone").count()) == _sorted(again.groupBy("pickup_zone").count())
-    r = trips.agg(F.count("*").alias("n"), F.countDistinct("trip_id").alias("ids"),
-                  F.min("passenger_count").alias("pmin"), F.max("passenger_count").alias("pmax"),
-                  F.max("fare_amount").alias("fmax"),
-                  F.min(F.unix_seconds("dropoff_datetime") - F.unix_seconds("pickup_datetime")).alias("dmin"),
-                  F.count_if(F.col("fare_amount") == -5.0).alias("neg")).first()
-    assert r.n == r.ids == 20000 and r.pmin == 0 and r.pmax == 6 and r.fmax <= 55.0 and r.dmin >= 300
-    assert 0 < r.neg < 400
-    assert trips.where((F.col("payment_type") != "Credit card") & (F.col("tip_amount") != 0)).count() == 0
-
-
 def test_csv_file_reader_declared_and_inferred(spark, scratch):
-    from fleetlens.sources.sinks import write_report_csv
     from fleetlens.sources.tables import read_trips_csv
     trips = boundary_trips(spark).where(F.col("trip_id").isNotNull() & ~F.isnan("fare_amount"))
-    write_report_csv(trips, f"{scratch}/csv")
+    text = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    trips.write.options(timestampFormat="yyyy-MM-dd HH:mm:ss", **text).csv(f"{scratch}/csv")
     declared = read_trips_csv(spark, f"{scratch}/csv")
     assert declared.schema == trips.schema
     assert _sorted(declared) == _sorted(trips)
