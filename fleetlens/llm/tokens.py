@@ -13,7 +13,10 @@ _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Latin letters that stay letters in lower case (U+0130 doesn't), and ASCII punctuation.
 _LETTER, _MARK = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f", r"!-/:-@\[-`{-~"
 _PIECE = re.compile(f"[{_BLANK}]*(?:[^{_BLANK}{_MARK}]+(?:(?<=[{_LETTER}])(?=[{_MARK}])|[^{_BLANK}]*)|[^{_BLANK}]+)|[{_BLANK}]+")
+_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 _SEPARATOR = "<|endoftext|>"
+#: Byte-level vocabularies write each byte as one character: itself if it is printable, else the next from 256 on.
+_BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 END_OF_DOCUMENT = 0
 
 
@@ -22,8 +25,9 @@ class PieceEncoder:
 
     The vocabularies used here split a text before any merging, and always where white
     space begins or punctuation follows a letter.  So a text's ids are those of such pieces
-    put together, and a corpus has far fewer distinct pieces than pieces.  New ones are
-    encoded in one call, with the vocabulary's special token between them.  At most
+    put together, and a corpus has far fewer distinct pieces than pieces.  New plain words go
+    straight to the tokenizer's model; other new pieces are encoded in one call, with
+    the vocabulary's special token between them.  At most
     ``2 * max_pieces`` are remembered; those not met for long go first.
     """
 
@@ -35,10 +39,17 @@ class PieceEncoder:
         self._separator = self._tokenizer.token_to_id(_SEPARATOR)
         if self._separator is None:
             raise ValueError(f"the vocabulary has no {_SEPARATOR}")
+        self._model, self._lower_case = self._tokenizer.model, self._tokenizer.normalizer is not None
         self._max_pieces = max_pieces
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of Latin letters, perhaps after a blank, which no pattern splits and only lower case changes."""
+        word = word.lower().lstrip() if self._lower_case else word
+        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTES))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
     def _encode_new(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece.  Special tokens' strings in a text are ordinary text."""
         text = _SEPARATOR.join(pieces)
@@ -60,11 +71,15 @@ class PieceEncoder:
         recent, older = self._recent, self._older
         missing = set(pieces).difference(recent)
         if missing:
-            new = list(missing.difference(older))
+            new = missing.difference(older)
             for piece in missing.difference(new):
                 recent[piece] = older[piece]
-            if new:
-                recent.update(zip(new, self._encode_new(new)))
+            words = [p for p in new if _WORD.fullmatch(p)]
+            for word in words:
+                recent[word] = self._encode_word(word)
+            others = list(new.difference(words))
+            if others:
+                recent.update(zip(others, self._encode_new(others)))
         return b"".join(map(recent.__getitem__, pieces)) + END_OF_DOCUMENT.to_bytes(4, "little")
 
 
