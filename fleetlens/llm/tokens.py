@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -14,21 +15,31 @@ _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTER, _MARK = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f", r"!-/:-@\[-`{-~"
 _PIECE = re.compile(f"[{_BLANK}]*(?:[^{_BLANK}{_MARK}]+(?:(?<=[{_LETTER}])(?=[{_MARK}])|[^{_BLANK}]*)|[^{_BLANK}]+)|[{_BLANK}]+")
 _WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
-_SEPARATOR = "<|endoftext|>"
 #: Byte-level vocabularies write each byte as one character: itself if it is printable, else the next from 256 on.
 _BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 END_OF_DOCUMENT = 0
 
 
+class _Pieces(dict):
+    """Ids of pieces met lately; a piece that is missing is looked up or encoded, and kept."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._find(piece)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts as the tokenizer does, but looks up pieces that it has met before.
 
     The vocabularies used here split a text before any merging, and always where white
     space begins or punctuation follows a letter.  So a text's ids are those of such pieces
     put together, and a corpus has far fewer distinct pieces than pieces.  New plain words go
-    straight to the tokenizer's model; other new pieces are encoded in one call, with
-    the vocabulary's special token between them.  At most
-    ``2 * max_pieces`` are remembered; those not met for long go first.
+    straight to the tokenizer's model.  At most about ``2 * max_pieces`` are remembered;
+    those not met for long go first.  Special tokens' strings in a text are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str, max_pieces: int = 300_000):
@@ -36,51 +47,29 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._separator = self._tokenizer.token_to_id(_SEPARATOR)
-        if self._separator is None:
-            raise ValueError(f"the vocabulary has no {_SEPARATOR}")
+        self._tokenizer.encode_special_tokens = True
         self._model, self._lower_case = self._tokenizer.model, self._tokenizer.normalizer is not None
         self._max_pieces = max_pieces
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of Latin letters, perhaps after a blank, which no pattern splits and only lower case changes."""
-        word = word.lower().lstrip() if self._lower_case else word
-        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTES))
+        self._recent, self._older = _Pieces(self._find), {}
+
+    def _find(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is not None:
+            return ids
+        if piece[0] == "\n" and _WORD.fullmatch(piece, 1) and piece[1] != " ":
+            return self._recent["\n"] + self._recent[piece[1:]]
+        if not _WORD.fullmatch(piece):
+            return np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        # Latin letters, perhaps after a blank: no pattern splits them and only lower case changes them.
+        word = piece.lower().lstrip() if self._lower_case else piece
+        tokens = self._model.tokenize(word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(_BYTES))
         return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
-    def _encode_new(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece.  Special tokens' strings in a text are ordinary text."""
-        text = _SEPARATOR.join(pieces)
-        if text.count(_SEPARATOR) >= len(pieces) or "<|startoftext|>" in text:
-            self._tokenizer.encode_special_tokens = True
-            found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            self._tokenizer.encode_special_tokens = False
-            return [np.array(f.ids, "<u4").tobytes() for f in found]
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = [*(4 * np.flatnonzero(ids == self._separator)).tolist(), 4 * len(ids)]
-        content = ids.tobytes()
-        return [content[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
-
     def encode(self, text: str | None) -> bytes:
         """Ids of the text, then the end id, as little-endian unsigned 32-bit integers."""
-        pieces = _PIECE.findall(text or "")
         if len(self._recent) > self._max_pieces:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        missing = set(pieces).difference(recent)
-        if missing:
-            new = missing.difference(older)
-            for piece in missing.difference(new):
-                recent[piece] = older[piece]
-            words = [p for p in new if _WORD.fullmatch(p)]
-            for word in words:
-                recent[word] = self._encode_word(word)
-            others = list(new.difference(words))
-            if others:
-                recent.update(zip(others, self._encode_new(others)))
-        return b"".join(map(recent.__getitem__, pieces)) + END_OF_DOCUMENT.to_bytes(4, "little")
+            self._recent, self._older = _Pieces(self._find), self._recent
+        return b"".join(map(self._recent.__getitem__, _PIECE.findall(text or ""))) + END_OF_DOCUMENT.to_bytes(4, "little")
 
 
 @lru_cache(maxsize=2)
