@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.labels import normalized_label
+
 EVENT_TIME = "pickup_datetime"
 
 
@@ -97,3 +99,38 @@ def demand_sessions(df: DataFrame, gap: str = "10 minutes", watermark: str | Non
             .agg(F.count("trip_id").alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
             .select(F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
                     "pickup_zone", "total_trips", "total_revenue"))
+
+
+def fares_against_usual(events: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each event beside the trips and usual fare of its route (see ``operators.demand.usual_fares``).
+
+    A join of the stream with a stored table keeps no state, so rows are appended as they arrive.
+    """
+    labelled = events.withColumns({"from_zone": normalized_label("pickup_zone"), "to_zone": normalized_label("dropoff_zone")})
+    return labelled.join(routes, ["from_zone", "to_zone"], "left").select(
+        "partition", "offset", "pickup_datetime", "pickup_zone", "dropoff_zone", "fare_amount",
+        F.coalesce("route_trips", F.lit(0)).cast("bigint").alias("route_trips"), "usual_fare",
+        (F.col("fare_amount") / F.col("usual_fare")).alias("fare_ratio"))
+
+
+def dashboard_zones(df: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Per window and pickup zone, the counts and sums that :func:`dashboard` combines."""
+    anomalous = "fare_amount > 100 OR trip_distance > 20 OR passenger_count > 5"
+    return flatten_window(_windowed(df, width, None, "pickup_zone").agg(
+        F.count("trip_id").alias("trips"), F.sum("total_amount").alias("revenue"),
+        F.sum("trip_distance").alias("distance"), F.count("trip_distance").alias("distances"),
+        F.sum("passenger_count").alias("passengers"), F.count("passenger_count").alias("passenger_counts"),
+        F.count_if(F.expr(anomalous)).alias("anomalous")))
+
+
+def dashboard(zones: DataFrame, min_trips: int = 3) -> DataFrame:
+    """One row per window: totals and means, the busiest zone (ties: unknown zone, then by name), peaks and anomalies."""
+    busiest = F.min(F.struct((-F.col("trips")).alias("less"), F.col("pickup_zone").isNotNull().alias("known"), "pickup_zone"))
+    return zones.groupBy("window_start", "window_end").agg(
+        F.sum("trips").alias("total_trips"), F.sum("revenue").alias("total_revenue"),
+        F.try_divide(F.sum("distance"), F.sum("distances")).alias("avg_distance"),
+        F.try_divide(F.sum("passengers"), F.sum("passenger_counts")).alias("avg_passengers"), busiest.alias("busiest"),
+        F.count_if(F.col("trips") >= min_trips).alias("spike_zones"), F.sum("anomalous").alias("anomalous_trips"),
+    ).select("window_start", "window_end", "total_trips", "total_revenue", "avg_distance", "avg_passengers",
+             F.col("busiest.pickup_zone").alias("busiest_zone"), (-F.col("busiest.less")).alias("busiest_zone_trips"),
+             "spike_zones", "anomalous_trips")

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("trip_records", "trip_messages", "trip_export_lines")
+TABLES = ("trip_records", "trip_messages", "trip_export_lines", "vehicle_trips")
 
 
 def duck_rows(sql: str, data_dir: str) -> pd.DataFrame:
