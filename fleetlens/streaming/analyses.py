@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import normalized_label
+from fleetlens.operators.profiling import is_anomalous
 
 EVENT_TIME = "pickup_datetime"
 
@@ -69,11 +70,16 @@ def minute_revenue(df: DataFrame, width: str = "1 minute", watermark: str | None
         F.avg("fare_amount").alias("avg_fare"))
 
 
-def approx_distinct_trips(df: DataFrame, width: str = "1 minute", rsd: float = 0.01,
+def approx_distinct_trips(df: DataFrame, width: str = "1 minute", log_buckets: int = 14,
                           watermark: str | None = None) -> DataFrame:
-    """Per window and zone: HyperLogLog++ estimate of distinct trip ids (fixed-size state per group)."""
+    """Per window and zone: HyperLogLog estimate of distinct trip ids.
+
+    The sketch lists the few ids of a quiet minute and grows to at most
+    ``2 ** log_buckets`` buckets, which gives an error of about 0.8%.
+    """
     return _windowed(df, width, watermark, "pickup_zone").agg(
-        F.approx_count_distinct("trip_id", rsd).cast("long").alias("approx_distinct_trip_ids"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", log_buckets)), F.lit(0)).cast("long")
+        .alias("approx_distinct_trip_ids"))
 
 
 def sliding_zone_stats(df: DataFrame, width: str = "5 minutes", slide: str = "1 minute",
@@ -115,12 +121,11 @@ def fares_against_usual(events: DataFrame, routes: DataFrame) -> DataFrame:
 
 def dashboard_zones(df: DataFrame, width: str = "1 minute") -> DataFrame:
     """Per window and pickup zone, the counts and sums that :func:`dashboard` combines."""
-    anomalous = "fare_amount > 100 OR trip_distance > 20 OR passenger_count > 5"
     return flatten_window(_windowed(df, width, None, "pickup_zone").agg(
         F.count("trip_id").alias("trips"), F.sum("total_amount").alias("revenue"),
         F.sum("trip_distance").alias("distance"), F.count("trip_distance").alias("distances"),
         F.sum("passenger_count").alias("passengers"), F.count("passenger_count").alias("passenger_counts"),
-        F.count_if(F.expr(anomalous)).alias("anomalous")))
+        F.count_if(is_anomalous()).alias("anomalous")))
 
 
 def dashboard(zones: DataFrame, min_trips: int = 3) -> DataFrame:
