@@ -36,8 +36,12 @@ def json_object(value: str | Column = "value") -> Column:
     list that must end right after it, the object can't be followed by anything.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), message_text(value), F.lit(',"end"]')))
-    alone = F.try_variant_get(listed, "$[1]", "string") == "end"
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+    def first_if_alone(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "string") == "end", F.try_variant_get(items, "$[0]", "variant"))
+
+    # Through an array of one, so that both look-ups share one parse.
+    return F.transform(F.array(listed), first_if_alone)[0]
 
 
 def event_time(seconds: str | Column = "timestamp") -> Column:
