@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetlens.session import scratch_dir
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
@@ -23,8 +28,31 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return finite.where(F.size(v) == (length[0] if length else 0)).select("vec_id", "embedding")
 
 
-def _matrix(table: pa.Table, column: str) -> np.ndarray:
-    values = table.column(column).combine_chunks()
+def distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """Each distinct ``embedding`` once, with ``ids``, its ``most`` smallest ``vec_id`` in order.
+
+    Copies are folded where they are read, so one vector that very many rows share is
+    shuffled as a few short lists.
+    """
+    schema = T.StructType([vectors.schema["embedding"], T.StructField("ids", T.ArrayType(T.LongType()))])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, rows, found = batch.column("vec_id").to_numpy(), _matrix(batch, "embedding") + 0.0, {}
+            for i in np.argsort(ids, kind="stable").tolist():
+                own = found.setdefault(rows[i].tobytes(), [])
+                if len(own) < most:
+                    own.append(i)
+            yield pa.RecordBatch.from_arrays([batch.column("embedding").take(pa.array([own[0] for own in found.values()], pa.int64())),
+                                              pa.array([ids[own].tolist() for own in found.values()], pa.list_(pa.int64()))], ["embedding", "ids"])
+
+    folded = vectors.select(F.col("vec_id").cast("bigint"), "embedding").mapInArrow(fold, schema)
+    return folded.groupBy("embedding").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, most).alias("ids"))
+
+
+def _matrix(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    values = table.column(column)
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
     flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(values), -1)
 
@@ -42,18 +70,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, n_piv
     ``depth`` nearest ones.  The index lies in shards of about ``shard_rows`` vectors.
     A shard posts each vector under its nearest pivots, with their ranks.  A query reads
     the postings of its own nearest pivots only, which gives the footrule distance between
-    the two orders.  The ``candidates`` nearest of each shard are compared exactly.
+    the two orders.  Vectors with the ``candidates`` nearest orders of each shard are compared exactly.
+
+    However many copies a vector has, it is indexed once and its ``vec_id`` are listed after the
+    comparison.  Vectors of one direction share an order.  So neither takes the
+    places of other candidates.
 
     Both inputs need ``vec_id`` and ``embedding``; a query's own ``vec_id`` is never among
     its results.  See ``usable_vectors`` for what takes no part.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision; ties go
     to the smaller ``vec_id``.
     """
-    vectors = usable_vectors(vectors)
-    n = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()
+    spark, path = vectors.sparkSession, scratch_dir(vectors.sparkSession, "vectors")
+    distinct = distinct_vectors(usable_vectors(vectors), k + 1)
+    distinct.write.parquet(path)
+    distinct = spark.read.schema(distinct.schema).parquet(path).withColumn("vec_id", F.col("ids")[0])
+    n = distinct.count()
+    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()
     if not sample:
-        return vectors.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)
+        return distinct.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)
     pivots = np.array([row["embedding"] for row in sample], np.float64)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     depth = min(depth, len(pivots))
@@ -64,36 +99,44 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, n_piv
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if shard.num_rows and block.num_rows:
-            ids, asked = (t.column("vec_id").to_numpy().astype(np.int64) for t in (shard, block))
+            first, asked = (t.column("vec_id").to_numpy().astype(np.int64) for t in (shard, block))
+            copies = shard.column("ids").combine_chunks()
+            n_ids = copies.value_lengths().to_numpy()
+            ids = np.split(copies.flatten().to_numpy(), np.cumsum(n_ids)[:-1])
             x, q = _matrix(shard, "embedding"), _matrix(block, "embedding")
             x_norm, q_norm = np.linalg.norm(x, axis=1), np.linalg.norm(q, axis=1)
-            near = _ranks(x / x_norm[:, None], pivots, depth)
+            near, order_of = np.unique(_ranks(x / x_norm[:, None], pivots, depth), axis=0, return_inverse=True)
             order = np.argsort(near, axis=None, kind="stable")
             ends = np.cumsum(np.bincount(near.ravel(), minlength=len(pivots)))
             postings = [(at // depth, at % depth) for at in np.split(order, ends[:-1])]
             for query_id, vector, norm, own in zip(asked, q, q_norm, _ranks(q / q_norm[:, None], pivots, depth)):
                 # Footrule distance, absent pivots ranking last: each shared one saves twice this.
-                saved = np.zeros(len(ids), np.int64)
+                saved = np.zeros(len(near), np.int64)
                 for rank, pivot in enumerate(own):
                     posted, ranks = postings[pivot]
                     saved[posted] += depth - np.maximum(ranks, rank)
-                saved[ids == query_id] = -1
-                best = np.argpartition(-saved, candidates)[:candidates] if len(ids) > candidates else np.arange(len(ids))
-                best = best[saved[best] >= 0]
+                chosen = np.ones(len(near), bool)
+                if len(near) > candidates + 1:  # one more, as the query itself may be among them
+                    chosen[np.argpartition(-saved, candidates + 1)[candidates + 1:]] = False
+                best = np.flatnonzero(chosen[order_of] & ((first != query_id) | (n_ids > 1)))
                 score = x[best] @ vector / (x_norm[best] * norm)
-                top = np.lexsort((ids[best], -score))[:k]
-                out.append((np.full(len(top), query_id), ids[best][top], score[top]))
+                top = np.lexsort((first[best], -score))[:k + 1]
+                if len(top):
+                    named, scores = np.concatenate([ids[i] for i in best[top]]), np.repeat(score[top], n_ids[best[top]])
+                    named, scores = named[named != query_id], scores[named != query_id]
+                    top = np.lexsort((named, -scores))[:k]
+                    out.append((np.full(len(top), query_id), named[top], scores[top]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                         names=["query_id", "vec_id", "score"])
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"),
-                           F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
-                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        numbers = {"vec_id": F.col("vec_id").cast("bigint"), "embedding": F.col("embedding").cast("array<double>")}
+        return rows.withColumns(numbers).select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
+                                                F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     keys = ["shard", "block"]
-    found = (dealt(vectors, "shard", shards, "block", blocks).groupBy(*keys)
+    found = (dealt(distinct, "shard", shards, "block", blocks).groupBy(*keys)
              .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*keys)).applyInArrow(search, _FOUND))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -102,3 +102,24 @@ def test_neighbours_are_those_of_brute_force(spark):
     assert [found[9][1][0], found[9][2][0]] == [7, 8]
     none = vectors.limit(0)
     assert nearest_neighbours(none, none).count() == 0
+
+
+@pytest.mark.parametrize("longer", [0, 1])
+def test_a_third_of_the_rows_in_one_direction_hide_no_neighbours(spark, longer):
+    """Copies of one vector, or ever longer ones: more of them in each shard than candidates."""
+    x = np.random.default_rng(7).normal(size=(3000, 24))
+    x[::3] = x[0] * (1 + longer * np.arange(1000)[:, None])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), shard_rows=1000, candidates=200).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    unit, hits = x / np.linalg.norm(x, axis=1, keepdims=True), 0
+    assert sorted(found) == list(range(0, 3000, 50))
+    for q, ranked in found.items():
+        score = unit @ unit[q]
+        score[q] = -2
+        hits += sum(s > np.sort(score)[-5] - 1e-9 for _, s in ranked)
+        assert len({v for v, _ in ranked} - {q}) == 5 and all(abs(s - score[v]) < 1e-9 for v, s in ranked)
+        if q % 3 == 0 and not longer:
+            assert [v for v, _ in ranked] == [v for v in range(0, 18, 3) if v != q][:5]
+    assert hits >= 0.9 * 5 * len(found)
