@@ -20,9 +20,9 @@ from fleetlens.sources.tables import table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the classifier chain finds toxic."""
+    """Drops documents that the classifier chain finds toxic; all stay if there was nothing to learn from."""
     found = toxicity(docs, queries.labelled_categories(spark, sf_dir), queries.CATEGORIES)
-    return docs.withColumn("_found", found).where(F.col("_found.toxic") <= TOXIC_FROM).drop("_found")
+    return docs.withColumn("_found", found).where(F.col("_found.toxic").isNull() | (F.col("_found.toxic") <= TOXIC_FROM)).drop("_found")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def labelled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of each category for every document, and whether it counts as toxic."""
+    """The probability of each category for every document, and whether it counts as toxic; null if no labels teach it."""
     docs = _documents(spark, data_dir)
     scored = docs.select("doc_id", toxicity(docs, labelled_categories(spark, data_dir), CATEGORIES).alias("p"))
     return scored.select("doc_id", "p.*").select("doc_id", *CATEGORIES, (F.col("toxic") > TOXIC_FROM).alias("is_toxic"))

@@ -44,6 +44,7 @@ class LinearModel:
     traits: np.ndarray
     weights: np.ndarray
     constant: float
+    learned: bool = True  # from texts of both classes
 
 
 def _present(text_of: np.ndarray, trait_of: np.ndarray, chosen: np.ndarray, n_texts: int) -> np.ndarray:
@@ -114,7 +115,8 @@ def fit_chain(texts: Iterable[str | None], labels: np.ndarray, folds: int = 3, m
             for k in range(folds):
                 unseen[fold == k] = fit(y, fold != k)[1][fold == k]
             earlier = np.column_stack([earlier, unseen])
-    return [replace(m, traits=names[m.traits]) for m in chain]  # in the same order, as both are sorted
+    both = [len(set(y.tolist())) > 1 for y in labels.T]
+    return [replace(m, traits=names[m.traits], learned=b) for m, b in zip(chain, both)]  # in the same order, as both are sorted
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_texts: int = 4000) -> list[LinearModel]:
@@ -162,7 +164,13 @@ def score(chain: list[LinearModel], categories: list[str]) -> Callable[..., Colu
 def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Column:
     """The probabilities of all ``categories`` for the text of each of the ``docs``, as one struct column.
 
-    Trained on the labelled ones among them (see ``train``).  With no labelled document at all
-    every probability is one half.  A null text counts as empty.
+    Trained on the labelled ones among them (see ``train``).  A category's probability is null
+    if they don't include documents both with and without it, as then nothing can be learned.
+    A null text counts as empty.
     """
-    return score(train(docs, labels, categories), categories)(F.col("text").cast("string"))
+    chain = train(docs, labels, categories)
+    found = score(chain, categories)(F.col("text").cast("string"))
+    for category, model in zip(categories, chain):
+        if not model.learned:
+            found = found.withField(category, F.lit(None).cast("double"))
+    return found

@@ -136,5 +136,5 @@ def test_toxic_texts_are_found_on_held_out_documents(spark, odd_docs, no_docs):
     right = [(r.p.toxic > 0.5) == bool(r.toxic) for r in scored if r.doc_id >= 800]
     assert sum(right) >= 0.97 * len(right)
     unknown = odd_docs.select(toxicity(odd_docs, labels.limit(0), ["toxic"]).alias("p")).collect()
-    assert {r.p.toxic for r in unknown} == {0.5}
+    assert {r.p.toxic for r in unknown} == {None}
     assert no_docs.select(toxicity(no_docs, labels, ["toxic"])).count() == 0
