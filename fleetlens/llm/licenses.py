@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _whole_texts() -> dict[str, list[str]]:
+    """The files of ``license_texts`` by identifier, each also without the advice that follows its terms."""
+    found = {}
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition(_TERMS_END)
+            found[file.name.removesuffix(".txt")] = [text, terms + end, terms] if end else [text]
+    return found
+
+
 #: Known texts by SPDX licence identifier: whole licences and the notices that stand for them.
 KNOWN_TEXTS = {
     "MIT": [_MIT, "MIT License\n" + _MIT, "The MIT License (MIT)\n" + _MIT, "Released under the MIT License.", "Licensed under the MIT License."],
@@ -67,12 +82,15 @@ KNOWN_TEXTS = {
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
+for _name, _texts in _whole_texts().items():
+    KNOWN_TEXTS[_name] = KNOWN_TEXTS.get(_name, []) + _texts
 
 #: Spellings that count as the same, each with the one that is kept.
 EQUIVALENT = {
     "licence": "license", "sub license": "sublicense", "non infringement": "noninfringement", "copyright owner": "copyright holder",
     "acknowledgement": "acknowledgment", "merchantibility": "merchantability", "whilst": "while", "per cent": "percent",
     "https": "http", "favour": "favor", "organisation": "organization", "judgement": "judgment",
+    "59 temple place suite 330 boston ma 02111 1307 usa": "51 franklin street fifth floor boston ma 02110 1301 usa",
 }
 
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?=[^\p{L}\n]*(?:\(c\)|©|\d|<|\[))|\(c\)|©|all rights reserved)[^\n]*$"
@@ -99,7 +117,9 @@ def find_licenses(docs: DataFrame, known_texts: dict[str, list[str]] = KNOWN_TEX
     known = (spark.createDataFrame(rows, "license string, text string")
              .select(F.sha2(canonical(F.col("text")), 256).alias("_digest"), "license").dropDuplicates(["_digest"]))
     text = F.col("text").cast("string")
-    by_digest = F.create_map(*(F.lit(v) for row in known.collect() for v in (row["_digest"], row["license"])))
+    digests = known.collect()
+    known = spark.createDataFrame(digests, known.schema)  # without the texts
+    by_digest = F.create_map(*(F.lit(v) for row in digests for v in (row["_digest"], row["license"])))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("(?i)licen[sc]e|CC BY"))
     named = F.transform(lines, lambda line: F.element_at(by_digest, F.sha2(canonical(line), 256)))
     notices = F.coalesce(F.sort_array(F.array_distinct(F.array_compact(named))), F.array().cast("array<string>"))

@@ -94,6 +94,17 @@ def test_licence_texts_in_other_spellings(spark, odd_docs, no_docs):
     assert find_licenses(no_docs).count() == 0
 
 
+def test_whole_licences_are_known(spark):
+    heads = {"Apache-2.0": "Apache License", "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE", "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE",
+             "LGPL-2.1-only": "GNU LESSER GENERAL PUBLIC LICENSE", "MPL-2.0": "Mozilla Public License", "CC0-1.0": "Creative Commons Legal Code"}
+    whole = {name: max(KNOWN_TEXTS[name], key=len) for name in heads}
+    assert all(len(text) > 6000 and text.lstrip().startswith(heads[name]) for name, text in whole.items())
+    texts = [(name, text.replace("\n", "\r\n  ")) for name, text in whole.items()]
+    texts.append(("Apache-2.0", whole["Apache-2.0"].split("APPENDIX:")[0]))
+    found = find_licenses(spark.createDataFrame(texts, "name string, text string")).collect()
+    assert [r.license for r in found] == [r.name for r in found]
+
+
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     draw = np.random.default_rng(8)
     rows = [(i, f"s{draw.integers(3)}" if i % 3 else "hot", "w " * int(draw.geometric(0.02))) for i in range(2000)] + [(2000, None, "w " * 5), (2001, None, None)]
