@@ -93,7 +93,12 @@ EQUIVALENT = {
     "59 temple place suite 330 boston ma 02111 1307 usa": "51 franklin street fifth floor boston ma 02110 1301 usa",
 }
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?=[^\p{L}\n]*(?:\(c\)|©|\d|<|\[))|\(c\)|©|all rights reserved)[^\n]*$"
+#: What follows the word copyright, or a clause's (c), within licences; anything else there is a holder's name.
+_OWN_WORDING = (r"(?:also|and|are|disclaimer|doctrines|holders?|if|interest|laws?|licen[sc]es?|line|notices?|of|on|or|owners?|ownership|patent"
+                r"|permission|resulting|statements?|the\s+(?:library|software)|those|treaty)\b")
+_OWN_CLAUSE = r"(?:representations|the\s+licen[sc]es|under\s+patent|you\s+must)\b"
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?=[^\p{L}\n]*(?:\(c\)|©|\d|<|\[))|copyright[ \t]+(?!" + _OWN_WORDING + r")\p{L}"
+                   r"|\(c\)(?![ \t]*" + _OWN_CLAUSE + r")|©|all rights reserved)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:

@@ -105,6 +105,16 @@ def test_whole_licences_are_known(spark):
     assert [r.license for r in found] == [r.name for r in found]
 
 
+def test_copyright_lines_with_names_only(spark):
+    lines = ["Copyright Jane Doe 2020", "Copyright The Foo Authors", "Copyright Joyent, Inc. and other Node contributors."]
+    texts = [(name, f"{line}\n\n{KNOWN_TEXTS[name][0]}") for line in lines for name in ("MIT", "BSD-3-Clause")]
+    # The licences' own sentences stay, also where a line begins with the word.
+    own = re.compile(r"\s+(?=copyright\s+[a-z]+\b(?!]))|(?<!copyright)\s+(?=\(c\)\s+[a-z])", re.I)
+    texts += [(name, own.sub("\n", text)) for name, known in KNOWN_TEXTS.items() for text in known]
+    found = find_licenses(spark.createDataFrame(texts, "name string, text string")).collect()
+    assert [(r.name, r.license) for r in found if r.license != r.name] == []
+
+
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     draw = np.random.default_rng(8)
     rows = [(i, f"s{draw.integers(3)}" if i % 3 else "hot", "w " * int(draw.geometric(0.02))) for i in range(2000)] + [(2000, None, "w " * 5), (2001, None, None)]
