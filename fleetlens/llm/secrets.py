@@ -21,7 +21,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _HEX_KEY = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 _BASE64_KEY = re.compile(r"[A-Za-z0-9+/_-]{43,}={0,2}")
-_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]+?)\s*-----END")
+#: A line end, also as it is written within JSON strings and settings files.
+_LINE_END = r"(?:\s|\\+[nr])"
+_PEM = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----{_LINE_END}+((?:[A-Za-z0-9-]+:[^\n\\]*(?:\n|\\+[nr]){_LINE_END}*)*)"
+                  rf"([A-Za-z0-9+/=]+(?:{_LINE_END}+[A-Za-z0-9+/=]+)*){_LINE_END}*-----END")
+#: Object identifiers of password-based encryption, up to their last number.
+_ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 
@@ -52,6 +57,19 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     return items
 
 
+def _pem_keys(text: str) -> list[tuple[int, int]]:
+    """Where the encoded private keys between BEGIN and END lines start and end.
+
+    One whose header lines say that it is encrypted has no structure but whole cipher blocks.
+    """
+    found = []
+    for m in _PEM.finditer(text):
+        data = _decode64(re.sub(r"\\+[nr]", "", m[2]))
+        if _is_private_key(data) or data and "ENCRYPTED" in m[1] and len(data) % 8 == 0:
+            found.append(m.span(2))
+    return found
+
+
 def _is_private_key(data: bytes | None) -> bool:
     """Whether the bytes are a private key in one of its usual encodings, by structure and nested lengths."""
     if not data:
@@ -61,15 +79,21 @@ def _is_private_key(data: bytes | None) -> bool:
         for _ in range(3):  # cipher, key derivation, its options
             at += 4 + int.from_bytes(data[at: at + 4], "big")
         return at + 4 < len(data) and 1 <= int.from_bytes(data[at: at + 4], "big") < 100
+    if b"-----BEGIN" in data:  # a whole key file, encoded once more
+        return bool(_pem_keys(data.decode("latin-1")))
     outer = _der_items(data) if data[0] == 0x30 else None
     inner = _der_items(outer[0][1]) if outer and len(outer) == 1 else None
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:  # encryption, then the encrypted key
+        method = _der_items(inner[0][1])
+        return bool(method) and method[0][0] == 0x06 and method[0][1].startswith(_ENCRYPTION)
     if not inner or len(inner) < 3 or inner[0] not in ((2, b"\0"), (2, b"\1")):
         return False
     tags = [tag for tag, _ in inner]
     if tags[1:3] == [0x30, 0x04]:  # algorithm, then the key itself
         algorithm = _der_items(inner[1][1])
         return bool(algorithm) and algorithm[0][0] == 0x06
-    return len(tags) >= 9 and set(tags[:9]) == {2} or tags[1] == 0x04 and tags[2] in (0xA0, 0xA1)  # RSA; elliptic curve
+    # RSA; DSA; elliptic curve
+    return len(tags) >= 9 and set(tags[:9]) == {2} or tags == [2] * 6 or tags[1] == 0x04 and tags[2] in (0xA0, 0xA1)
 
 
 def _is_signed_token(header: str, payload: str) -> bool:
@@ -96,7 +120,7 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
             found += [("key", start + m.start(), start + m.end()) for m in _HEX_KEY.finditer(part) if _is_private_key(bytes.fromhex(m[0]))]
             found += [("key", start + m.start(), start + m.end()) for m in _BASE64_KEY.finditer(part) if _is_private_key(_decode64(m[0]))]
     if "-----BEGIN" in text:
-        found += [("key", *m.span(1)) for m in _PEM.finditer(text) if _is_private_key(_decode64(m[1]))]
+        found += [("key", *span) for span in _pem_keys(text)]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -111,7 +135,7 @@ def secrets(texts: pd.Series) -> pd.Series:
     ``assign``: a value of 12 or more characters assigned to a name such as password or
     token.  ``access``: access key ids.  ``hex``: runs of 16 or more hexadecimal digits.
     ``key``: base64 or hexadecimal text, bare or between BEGIN and END lines, that decodes
-    to a private key whose nested lengths agree.  ``signed``: tokens of three
+    to a private key whose nested lengths agree, encrypted or not, or to a whole key file.  ``signed``: tokens of three
     parts whose first two decode to a header that names its algorithm and a set of claims.
     """
     return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in spans(t)] for t in texts], dtype="object")

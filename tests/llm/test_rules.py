@@ -52,6 +52,30 @@ def test_encoded_keys_and_tokens_need_the_right_structure():
     assert not [k for k, _ in found(f"{head[:-4]}.{body}.c2ln") if k == "signed"]
 
 
+def test_private_keys_in_other_wrappings():
+    # Not real keys: the right structures around constant bytes.
+    dsa = der(0x30, der(2, b"\0") + b"".join(der(2, b"\x11" * n) for n in (128, 20, 128, 128, 20)))
+    method = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")) + der(0x30, b""))
+    encrypted = der(0x30, method + der(4, b"\x22" * 160))
+    for key in (dsa, encrypted):
+        text = base64.b64encode(key).decode()
+        assert ("key", text) in found(f"see {text} there")
+        assert "key" not in dict(found(f"see {base64.b64encode(key[:-1]).decode()} there"))
+    body = base64.encodebytes(WRAPPED).decode().strip()
+    pem = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----\n"
+    assert ("key", json.dumps(body)[1:-1]) in found(json.dumps({"private_key": pem}))
+    assert ("key", body.replace("\n", "\\r\\n")) in found("KEY=" + pem.replace("\n", "\\r\\n"))
+    file = base64.b64encode(pem.encode()).decode()
+    assert ("key", file) in found(f"tls.key: {file}\n")
+    assert "key" not in dict(found("tls.crt: " + base64.b64encode(pem.replace("PRIVATE KEY", "CERTIFICATE").encode()).decode()))
+    cipher = base64.encodebytes(b"\x33" * 160).decode().strip()
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    for end in ("\n", "\\n"):
+        text = f"-----BEGIN RSA PRIVATE KEY-----\n{head}{cipher}\n-----END RSA PRIVATE KEY-----".replace("\n", end)
+        assert ("key", cipher.replace("\n", end)) in found(text)
+    assert "key" not in dict(found(f"-----BEGIN RSA PRIVATE KEY-----\n{cipher}\n-----END RSA PRIVATE KEY-----"))
+
+
 def test_secrets_of_odd_texts(odd_docs, no_docs):
     assert all(r.found == [] for r in odd_docs.select(secrets("text").alias("found")).collect())
     assert no_docs.select(secrets("text")).count() == 0
