@@ -11,3 +11,12 @@ def test_documents_stay_when_labels_teach_nothing(spark, odd_docs, scratch, labe
     kept = corpus_pipeline.remove_toxic(spark, odd_docs, scratch)
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in odd_docs.collect())
+
+
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    rows = [(None, "a text of its own"), (None, "yet other words here"), (None, "said more than once"), (7, "said more than once"),
+            (5, "said more than once"), (5, "said more than once"), (5, "one id with two texts"), (None, "no id at all"), (None, "no id at all")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({r for r in rows if r[1] != "said more than once"} | {rows[4]}, key=str)
