@@ -15,6 +15,7 @@ from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.permutation_index import nearest_neighbours
 from fleetlens.llm.secrets import secrets
 from fleetlens.llm.simhash import near_duplicates
+from fleetlens.llm.token_counts import token_count
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import read_tokenizer
 from fleetlens.llm.toxicity import TOXIC_FROM, toxicity
@@ -38,6 +39,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+#: Tokens that fit into one training sequence.
+SEQUENCE_TOKENS = 2048
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    counted = _documents(spark, data_dir).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                                                 token_count(spark, "text", tokenizer("word_bpe_49k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packs the corpus into as few training sequences of 2,048 tokens as best-two-fit can."""
     return pack_documents(_documents(spark, data_dir), tokenizer("word_bpe_49k.json"))

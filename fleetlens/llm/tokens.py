@@ -39,7 +39,8 @@ class PieceEncoder:
     space begins or punctuation follows a letter.  So a text's ids are those of such pieces
     put together, and a corpus has far fewer distinct pieces than pieces.  New plain words go
     straight to the tokenizer's model.  At most about ``2 * max_pieces`` are remembered;
-    those not met for long go first.  Special tokens' strings in a text are ordinary text.
+    those not met for long go first.  A text that holds the string of a special token is
+    encoded as a whole.
     """
 
     def __init__(self, tokenizer_json: str, max_pieces: int = 300_000):
@@ -47,7 +48,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or "(?!)")
         self._model, self._lower_case = self._tokenizer.model, self._tokenizer.normalizer is not None
         self._max_pieces = max_pieces
         self._recent, self._older = _Pieces(self._find), {}
@@ -59,17 +61,35 @@ class PieceEncoder:
         if piece[0] == "\n" and _WORD.fullmatch(piece, 1) and piece[1] != " ":
             return self._recent["\n"] + self._recent[piece[1:]]
         if not _WORD.fullmatch(piece):
-            return np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._encode_whole(piece)
         # Latin letters, perhaps after a blank: no pattern splits them and only lower case changes them.
         word = piece.lower().lstrip() if self._lower_case else piece
         tokens = self._model.tokenize(word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(_BYTES))
         return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def pieces(self, text: str) -> list[str]:
+        """The pieces that can be encoded one by one; a single one if the text holds a special token's string."""
+        return [text] if self._special.search(text) else _PIECE.findall(text)
+
+    def ids(self, piece: str) -> bytes:
+        """Ids of a piece, looked up if it was met lately."""
+        if len(self._recent) > self._max_pieces:
+            self._recent, self._older = _Pieces(self._find), self._recent
+        return self._recent[piece]
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the text, then the end id, as little-endian unsigned 32-bit integers."""
+        end = END_OF_DOCUMENT.to_bytes(4, "little")
+        if not text:
+            return end
+        if self._special.search(text):
+            return self._encode_whole(text) + end
         if len(self._recent) > self._max_pieces:
             self._recent, self._older = _Pieces(self._find), self._recent
-        return b"".join(map(self._recent.__getitem__, _PIECE.findall(text or ""))) + END_OF_DOCUMENT.to_bytes(4, "little")
+        return b"".join(map(self._recent.__getitem__, _PIECE.findall(text))) + end
 
 
 @lru_cache(maxsize=2)

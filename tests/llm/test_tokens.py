@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm import simple8b
 from fleetlens.llm.packing import pack_documents, plan_sequences
+from fleetlens.llm.token_counts import TokenCounter, single_tokens, token_count
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import PieceEncoder, read_tokenizer
 from tests.llm.conftest import ODD_TEXTS
@@ -18,7 +19,6 @@ SIGNS = [*"ab Zé\n\t.,'s’tr19²½α字́\x1c\xa0<|>_-!?ßİ", "'re", "'ll", "
 
 def expected_ids(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [np.array([*e.ids, 0], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -88,3 +88,19 @@ def test_packed_pieces_fill_sequences_without_gaps(odd_docs, no_docs, tokenizer_
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 512
     assert pack_documents(no_docs, read_tokenizer(path)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_counts_are_those_of_whole_texts(spark, odd_docs, tokenizer_dir, name):
+    draw, path = random.Random(5), f"{tokenizer_dir}/{name}"
+    texts = ["".join(draw.choices(SIGNS, k=draw.randint(1, 40))) for _ in range(2000)]
+    counter = TokenCounter(read_tokenizer(path), single_tokens(read_tokenizer(path)), max_pieces=200)  # small, so that it forgets
+    assert [counter.count(t) for t in texts] == [len(ids) - 1 for ids in expected_ids(path, texts)]
+    counted = {r.doc_id: r.n for r in odd_docs.select("doc_id", token_count(spark, "text", read_tokenizer(path)).alias("n")).collect()}
+    rows = odd_docs.collect()
+    assert [counted[r.doc_id] for r in rows] == [len(ids) - 1 for ids in expected_ids(path, [r.text for r in rows])]
+
+
+def test_single_tokens_are_proven(tokenizer_dir):
+    singles = single_tokens(read_tokenizer(f"{tokenizer_dir}/word_bpe_49k.json"))
+    assert {"the", " the", "The", " The"} <= singles and "the." not in singles and len(singles) > 50_000
