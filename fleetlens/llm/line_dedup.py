@@ -33,6 +33,15 @@ def _positions(digests: list[bytes], filter_bits: int) -> np.ndarray:
     return ((head[:, None] * _MIX) >> np.uint64(64 - filter_bits)).astype(np.int64)
 
 
+def _holds(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which rows of positions are all set in a filter, eight of whose bits share a byte."""
+    return ((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=1)
+
+
+def _set(bits: np.ndarray, at: np.ndarray) -> None:
+    np.bitwise_or.at(bits, at.ravel() >> 3, np.uint8(128) >> (at.ravel() & 7).astype(np.uint8))
+
+
 def _repeat_filter(docs: DataFrame, min_chars: int, filter_bits: int) -> np.ndarray:
     """A Bloom filter of the keys seen in two documents or more.
 
@@ -44,18 +53,17 @@ def _repeat_filter(docs: DataFrame, min_chars: int, filter_bits: int) -> np.ndar
     fields = ["segment", "once", "twice"]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(1 << filter_bits, bool), np.zeros(1 << filter_bits, bool)
+        once, twice = np.zeros((2, 1 << max(0, filter_bits - 3)), np.uint8)
         for batch in batches:
             for text in batch.column(0):
                 keys = list({d for d in _digests(text.as_py(), min_chars) if d})
                 if keys:
                     at = _positions(keys, filter_bits)
-                    twice[at[once[at].all(axis=1)]] = True
-                    once[at] = True
+                    _set(twice, at[_holds(once, at)])
+                    _set(once, at)
         for segment, (a, b) in enumerate(zip(np.split(once, segments), np.split(twice, segments))):
             if a.any():
-                yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([np.packbits(a).tobytes()]),
-                                                  pa.array([np.packbits(b).tobytes()])], fields)
+                yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([a.tobytes()]), pa.array([b.tobytes()])], fields)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -107,7 +115,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
                 owners += [doc_id] * len(own)
             if keys:
                 at = _positions(keys, filter_bits)
-                seen = np.flatnonzero(((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=1))
+                seen = np.flatnonzero(_holds(bits, at))
                 yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in seen], pa.binary()),
                                                   pa.array([owners[i] for i in seen], pa.int64())], ["key", "doc_id"])
 
