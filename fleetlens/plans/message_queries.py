@@ -14,8 +14,8 @@ from fleetlens.operators.events import decode_events, event_field_faults as fiel
 from fleetlens.operators.lateness import late_events
 from fleetlens.schemas import DECODED_COLUMNS, EVENT_FIELD_KINDS, EVENT_FIELDS
 from fleetlens.session import scratch_dir, stream_session
+from fleetlens.sources.changes import read_latest
 from fleetlens.sources.sinks import write_parquet
-from fleetlens.sources.merged import read_merged
 from fleetlens.sources.tables import read_trip_messages, stream_trip_messages
 from fleetlens.streaming import analyses, jobs
 
@@ -246,7 +246,7 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.start_distinct_events(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                                    jobs.AVAILABLE_NOW)
     jobs.await_all([q])
-    return read_merged(spark, f"{root}/table", jobs.DISTINCT_EVENTS_SCHEMA).select(*DECODED_COLUMNS)
+    return read_latest(spark, f"{root}/table", jobs.DISTINCT_EVENTS_SCHEMA, ["value"]).select(*DECODED_COLUMNS)
 
 
 STREAM_DISTINCT_ZONE_STATS_SQL = f"""WITH {DECODED_CTE},
@@ -267,12 +267,12 @@ STREAM_ZONE_STATS_UPSERT_SQL = STREAM_ZONE_STATS_SQL
 
 
 def stream_zone_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lasting per-minute zone statistics table kept up to date by merging changed windows."""
+    """A lasting per-minute zone statistics table kept up to date with the windows that change."""
     root = scratch_dir(spark, "zone_stats_upsert")
     q = jobs.start_zone_stats_upsert(stream_trip_messages(stream_session(spark), data_dir), f"{root}/table", f"{root}/checkpoint",
                                      jobs.AVAILABLE_NOW)
     jobs.await_all([q])
-    return read_merged(spark, f"{root}/table", jobs.ZONE_STATS_SCHEMA)
+    return read_latest(spark, f"{root}/table", jobs.ZONE_STATS_SCHEMA, jobs.ZONE_STATS_KEYS)
 
 
 STREAM_TRIP_ARCHIVE_SQL = f"""WITH {DECODED_CTE}

@@ -5,8 +5,8 @@ Sinks are chosen for exactly-once results after a restart:
 * ``complete`` output: each micro-batch replaces the stored result.
 * ``append`` output: Spark's file sink, whose commit log makes files appear only
   when a micro-batch commits and never twice.
-* ``update`` output: a merge into a table by key (see ``sources.merged``), rewriting
-  only the hours a micro-batch touches; replaying a batch changes nothing.
+* ``update`` output: each micro-batch's changed rows become a partition of their own
+  (see ``sources.changes``); replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.events import decode_events, undecodable_messages
 from fleetlens.operators.profiling import anomalous_trips
 from fleetlens.schemas import EVENT_SCHEMA
-from fleetlens.sources.merged import MergedTable
+from fleetlens.sources.changes import store_changes
 from fleetlens.sources.sinks import overwrite_each_batch, write_stream, write_stream_batches
 from fleetlens.streaming import analyses
 
@@ -35,9 +35,10 @@ ANALYSES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "demand_spikes": (lambda e: analyses.flatten_window(analyses.demand_spikes(e)), "complete"),
 }
 
-# Columns of the tables that streams keep up to date by merging.
+# Columns of the tables that streams keep up to date.
 ZONE_STATS_SCHEMA = ("window_start timestamp, window_end timestamp, pickup_zone string, total_trips bigint, avg_fare double, "
                      "avg_distance double, total_revenue double, avg_passengers double")
+ZONE_STATS_KEYS = ["window_start", "window_end", "pickup_zone"]
 DISTINCT_EVENTS_SCHEMA = ("value binary, partition int, offset bigint, "
                           + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
                           + ", pickup_datetime timestamp")
@@ -109,15 +110,10 @@ def start_archive(messages: DataFrame, path: str, checkpoint: str, trigger: dict
 
 def start_zone_stats_upsert(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                             watermark: str | None = None) -> StreamingQuery:
-    """Keeps a lasting per-minute zone statistics table up to date by merging changed windows."""
+    """Keeps a lasting per-minute zone statistics table up to date with the windows that each micro-batch changes."""
     stats = analyses.windowed_zone_stats(decode_events(messages), watermark=watermark)
-
-    stored = MergedTable(table, ["window_start", "pickup_zone"], "date_format(window_start, 'yyyyMMddHH')")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored.merge(analyses.flatten_window(batch))
-
-    return write_stream_batches(stats, "zone_stats_upsert", merge, "update", f"{checkpoint}/state", trigger)
+    return write_stream_batches(stats, "zone_stats_upsert", store_changes(table, analyses.flatten_window), "update",
+                                f"{checkpoint}/state", trigger)
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -135,15 +131,11 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def start_distinct_events(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintains a table with one row per distinct message value (its first delivery)."""
-    firsts = first_deliveries(messages)
-    # The event hour is part of the value; values without one are spread by their hash.
-    hour = "coalesce(date_format(pickup_datetime, 'yyyyMMddHH'), concat('none', pmod(xxhash64(value), 64)))"
-    stored = MergedTable(table, ["value"], hour)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored.merge(decode_events(batch, keep=("value", "partition", "offset")))
+    def decoded(batch: DataFrame) -> DataFrame:
+        return decode_events(batch, keep=("value", "partition", "offset"))
 
-    return write_stream_batches(firsts, "distinct_events", merge, "update", f"{checkpoint}/state", trigger)
+    return write_stream_batches(first_deliveries(messages), "distinct_events", store_changes(table, decoded), "update",
+                                f"{checkpoint}/state", trigger)
 
 
 def distinct_zone_stats(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.events import decode_events
 from fleetlens.operators.profiling import anomalous_trips
 from fleetlens.plans import message_queries
-from fleetlens.sources.merged import read_merged
+from fleetlens.sources.changes import read_latest
 from fleetlens.sources.tables import stream_trip_messages
 from fleetlens.streaming import analyses, jobs
 from tests.oracle import assert_same_rows, duck_rows
@@ -156,8 +156,8 @@ def test_topic_jobs_survive_restart(spark, scratch, sf001, job):
     publish(paths, 3)
     once()
     once()
-    merged = {"distinct_events": jobs.DISTINCT_EVENTS_SCHEMA, "upsert": jobs.ZONE_STATS_SCHEMA}
-    stored = read_merged(spark, table, merged[job]) if job in merged else spark.read.parquet(table)
+    changed = {"distinct_events": (jobs.DISTINCT_EVENTS_SCHEMA, ["value"]), "upsert": (jobs.ZONE_STATS_SCHEMA, jobs.ZONE_STATS_KEYS)}
+    stored = read_latest(spark, table, *changed[job]) if job in changed else spark.read.parquet(table)
     if job == "distinct_events":
         got, sql = stored.select(*message_queries.DECODED_COLUMNS), message_queries.STREAM_DISTINCT_EVENTS_SQL
     elif job == "upsert":
