@@ -11,7 +11,7 @@ from fleetlens.operators.events import decode_events
 from fleetlens.plans import trip_queries
 from fleetlens.plans.csv_queries import CSV_TRIP_INGEST_SQL, csv_trip_ingest
 from fleetlens.plans.message_queries import DECODED_CTE, STREAM_DISTINCT_EVENTS_SQL, _MINUTE_SQL, stream_distinct_events
-from fleetlens.plans.sql_parts import CLEAN_CTE, TRIP_COLUMNS_SQL, VALID_SQL
+from fleetlens.plans.sql_parts import CLEAN_CTE, TRIP_COLUMNS_SQL, VALID_SQL, label_sql
 from fleetlens.schemas import TRIP_COLUMNS
 from fleetlens.session import scratch_dir, stream_session
 from fleetlens.sources.sinks import overwrite_each_batch, write_parquet, write_stream_batches
@@ -19,10 +19,6 @@ from fleetlens.sources.tables import read_trip_records, stream_trip_messages, ta
 from fleetlens.streaming import analyses, jobs
 
 
-def _label_sql(x: str) -> str:
-    return f"lower(regexp_replace(regexp_replace(nfc_normalize({x}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
-
-
 # --- all reports in one table -----------------------------------------------
 
 _REPORTS = {
@@ -70,7 +66,7 @@ def trip_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_STREAM_RECONCILIATION_SQL = f"""WITH {CLEAN_CTE}, sent AS ({STREAM_DISTINCT_EVENTS_SQL}),
 s AS (SELECT pickup_datetime, pickup_zone, fare_amount, 1 AS b FROM clean
       UNION ALL SELECT pickup_datetime, pickup_zone, fare_amount, 0 FROM sent WHERE {VALID_SQL})
-SELECT CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date, {_label_sql('pickup_zone')} AS pickup_zone,
+SELECT CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date, {label_sql('pickup_zone')} AS pickup_zone,
        count(*) FILTER (b = 1) AS batch_trips, count(*) FILTER (b = 0) AS stream_trips,
        count(*) FILTER (b = 0) - count(*) FILTER (b = 1) AS trips_difference,
        coalesce(sum(fare_amount) FILTER (b = 1), 0) AS batch_fares, coalesce(sum(fare_amount) FILTER (b = 0), 0) AS stream_fares
@@ -89,8 +85,8 @@ s AS (SELECT 'table' AS source, {TRIP_COLUMNS_SQL} FROM trip_records WHERE {VALI
       UNION ALL SELECT 'export', {TRIP_COLUMNS_SQL} FROM export WHERE {VALID_SQL}
       UNION ALL SELECT 'stream', trip_id, pickup_datetime, NULL, pickup_zone, dropoff_zone, passenger_count, trip_distance,
                        fare_amount, tip_amount, NULL, total_amount + tip_amount, payment_type FROM sent WHERE {VALID_SQL})
-SELECT DISTINCT * REPLACE ({_label_sql('pickup_zone')} AS pickup_zone, {_label_sql('dropoff_zone')} AS dropoff_zone,
-                           {_label_sql("replace(payment_type, '_', ' ')")} AS payment_type) FROM s"""
+SELECT DISTINCT * REPLACE ({label_sql('pickup_zone')} AS pickup_zone, {label_sql('dropoff_zone')} AS dropoff_zone,
+                           {label_sql("replace(payment_type, '_', ' ')")} AS payment_type) FROM s"""
 
 
 def unified_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +112,11 @@ def unified_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- live checks --------------------------------------------------------------
 
 STREAM_FARE_CHECK_SQL = f"""WITH {DECODED_CTE}, {CLEAN_CTE},
-r AS (SELECT {_label_sql('pickup_zone')} AS a, {_label_sql('dropoff_zone')} AS b, count(*) AS n, avg(fare_amount) AS usual
+r AS (SELECT {label_sql('pickup_zone')} AS a, {label_sql('dropoff_zone')} AS b, count(*) AS n, avg(fare_amount) AS usual
       FROM clean GROUP BY 1, 2)
 SELECT partition, "offset", pickup_datetime, pickup_zone, dropoff_zone, fare_amount, coalesce(n, 0) AS route_trips,
        usual AS usual_fare, fare_amount / usual AS fare_ratio
-FROM events LEFT JOIN r ON {_label_sql('pickup_zone')} = a AND {_label_sql('dropoff_zone')} = b"""
+FROM events LEFT JOIN r ON {label_sql('pickup_zone')} = a AND {label_sql('dropoff_zone')} = b"""
 
 
 def stream_fare_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,8 @@ clean AS (
 
 TRIP_COLUMNS_SQL = ("trip_id, pickup_datetime, dropoff_datetime, pickup_zone, dropoff_zone, passenger_count, "
                     "trip_distance, fare_amount, tip_amount, tolls_amount, total_amount, payment_type")
+
+
+def label_sql(x: str) -> str:
+    """Normalized spelling of a label: NFC form, single blanks, lower case."""
+    return f"lower(regexp_replace(regexp_replace(nfc_normalize({x}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"

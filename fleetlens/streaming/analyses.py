@@ -139,3 +139,32 @@ def dashboard(zones: DataFrame, min_trips: int = 3) -> DataFrame:
     ).select("window_start", "window_end", "total_trips", "total_revenue", "avg_distance", "avg_passengers",
              F.col("busiest.pickup_zone").alias("busiest_zone"), (-F.col("busiest.less")).alias("busiest_zone_trips"),
              "spike_zones", "anomalous_trips")
+
+
+def busiest_routes(events: DataFrame, share: float = 0.002, tracked: int = 10_000) -> DataFrame:
+    """Routes that hold at least ``share`` of all events with both zones, with their approximate number of trips.
+
+    One frequent-items sketch holds what is known between micro-batches.  It tracks at most ``tracked`` routes however
+    many there are, and miscounts none by more than about 2 / ``tracked`` of all events.  No route above the share is missed.
+    """
+    known = events.where("pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL")
+    sketch = known.select(F.to_json(F.struct("pickup_zone", "dropoff_zone")).alias("route")).agg(
+        F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
+    listed = sketch.select("events", F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")).alias("found"))
+    route = F.from_json("found.item", "pickup_zone string, dropoff_zone string")
+    return (listed.where(F.col("found.count") >= share * F.col("events"))
+            .select(route.alias("route"), F.col("found.count").alias("approx_trips")).select("route.*", "approx_trips"))
+
+
+def anomalies_in_peaks(anomalies: DataFrame, peaks: DataFrame, reach_minutes: int = 10) -> DataFrame:
+    """Anomalous trips that start within ``reach_minutes`` of a one-minute demand peak's start in their zone.
+
+    Each trip looks up the few minutes whose peaks would fit it, so the join is on equal keys and
+    no zone's trips meet all of its peaks.  The latest fitting peak is kept.
+    """
+    minute = F.date_trunc("minute", "pickup_datetime")
+    minutes = F.sequence(minute - F.make_dt_interval(mins=F.lit(reach_minutes - 1)), minute, F.expr("INTERVAL 1 MINUTE"))
+    tried = anomalies.where("pickup_datetime IS NOT NULL").select("*", F.explode(minutes).alias("window_start"))
+    fitting = tried.join(peaks.select("window_start", "pickup_zone", "demand_count"), ["window_start", "pickup_zone"])
+    latest = fitting.groupBy(*anomalies.columns).agg(F.max(F.struct("window_start", "demand_count")).alias("peak"))
+    return latest.select(*anomalies.columns, F.col("peak.window_start").alias("peak_start"), F.col("peak.demand_count").alias("peak_trips"))
