@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Sums beyond the decimal range are taken in floating point.
 # Per-row operands: up to 16 integer and 8 fraction digits.
 ROW_DECIMAL = T.DecimalType(24, 8)
 # Aggregation operands: 22 integer and 16 fraction digits, so a mean of cent
@@ -30,20 +31,44 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digits(c: Column) -> tuple[Column, Column]:
+    """A double's shortest decimal as a whole number and the power of ten that it is multiplied by."""
+    text = F.split(F.abs(c).cast("string"), "E")
+    exponent = F.coalesce(F.get(text, F.lit(1)).try_cast("int"), F.lit(0))
+    number = F.get(text, F.lit(0))
+    return F.replace(number, F.lit(".")).cast("decimal(38,0)"), exponent - F.length(F.substring_index(number, ".", -1))
+
+
+def _power_of_ten(n: Column) -> Column:
+    return F.concat(F.lit("1"), F.repeat(F.lit("0"), F.greatest(n, F.lit(0)))).try_cast("decimal(38,0)")
+
+
+def _half_up_quotient(above: Column, below: Column) -> Column:
+    """The whole number nearest to a quotient of two decimals, neither of them negative."""
+    return F.call_function("div", above * 2 + below, below * 2)
+
+
 def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int = 100,
                   digits: int = 2) -> Column:
     """``round_half_up(numerator * scale / denominator, digits)`` on exact decimals.
 
     NULL when either side is NULL; otherwise NaN when either side is NaN (also
     over a zero denominator, as in IEEE arithmetic); otherwise NULL when the
-    denominator is 0.
+    denominator is 0.  Numbers with more than 8 decimals are divided as whole numbers.
+    Quotients that are too large to hold cents are rounded as doubles.
     """
-    num, den = _c(numerator), _c(denominator)
-    exact = F.try_divide(num.try_cast(ROW_DECIMAL) * F.lit(scale), den.try_cast(ROW_DECIMAL))
-    fallback = F.round(F.try_divide(num, den) * F.lit(float(scale)), digits)
-    return (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
+    num, den, units = _c(numerator), _c(denominator), scale * 10 ** digits
+    n, d = num.try_cast(ROW_DECIMAL), den.try_cast(ROW_DECIMAL)
+    held = (n.cast("double") == num) & (d.cast("double") == den)
+    (a, ea), (b, eb) = _digits(num), _digits(den)
+    shifted = _half_up_quotient(F.try_multiply(a * F.lit(units), _power_of_ten(ea - eb)), F.try_multiply(b, _power_of_ten(eb - ea)))
+    ratio = F.try_divide(num, den) * F.lit(float(scale))
+    exact = (F.when(held, _half_up_quotient(F.abs(n) * F.lit(units), F.abs(d)))
+             .when(F.abs(ratio) >= 0.1 ** (digits + 1), shifted).otherwise(0))
+    return (F.when(num.isNull() | den.isNull() | (den == 0) & ~F.isnan(num), F.lit(None).cast("double"))
             .when(F.isnan(num) | F.isnan(den), F.lit(NAN))
-            .otherwise(F.coalesce(F.round(exact, digits).cast("double"), fallback)))
+            .when(F.abs(ratio) > 1e15, F.round(ratio, digits))
+            .otherwise(F.signum(num) * F.signum(den) * exact / F.lit(float(10 ** digits)) + F.lit(0.0)))
 
 
 def exact_mean(c: str | Column, digits: int = 2) -> Column:
@@ -52,8 +77,8 @@ def exact_mean(c: str | Column, digits: int = 2) -> Column:
     d = c.try_cast(SUM_DECIMAL)
     return (
         F.when(F.bool_or(F.isnan(c)), F.lit(NAN))
-        .when(F.count(d) < F.count(c), F.round(F.avg(c), digits))
-        .otherwise(F.round(F.try_divide(F.sum(d), F.count(d)), digits).cast("double"))
+        .when((F.count(d) < F.count(c)) | F.try_sum(d).isNull(), F.round(F.avg(c), digits))
+        .otherwise(F.round(F.try_divide(F.try_sum(d), F.count(d)), digits).cast("double"))
     )
 
 
@@ -63,8 +88,8 @@ def exact_sum(c: str | Column, digits: int = 2) -> Column:
     d = c.try_cast(SUM_DECIMAL)
     return (
         F.when(F.bool_or(F.isnan(c)), F.lit(NAN))
-        .when(F.count(d) < F.count(c), F.round(F.sum(c), digits))
-        .otherwise(F.round(F.sum(d), digits).cast("double"))
+        .when((F.count(d) < F.count(c)) | F.try_sum(d).isNull(), F.round(F.sum(c), digits))
+        .otherwise(F.round(F.try_sum(d), digits).cast("double"))
     )
 
 
@@ -103,8 +128,8 @@ def mean_parts(prefix: str, c: str | Column) -> list[Column]:
     c = _c(c)
     d = c.try_cast(SUM_DECIMAL)
     return [
-        F.sum(d).alias(f"{prefix}__dsum"),
-        F.count(d).alias(f"{prefix}__dn"),
+        F.try_sum(d).alias(f"{prefix}__dsum"),
+        F.when(F.try_sum(d).isNull(), 0).otherwise(F.count(d)).alias(f"{prefix}__dn"),
         F.sum(c).alias(f"{prefix}__fsum"),
         F.count(c).alias(f"{prefix}__n"),
         F.bool_or(F.isnan(c)).alias(f"{prefix}__nan"),
@@ -114,8 +139,8 @@ def mean_parts(prefix: str, c: str | Column) -> list[Column]:
 def merge_parts(prefix: str) -> list[Column]:
     """Aggregates that merge :func:`mean_parts` columns of many groups into one."""
     return [
-        F.sum(f"{prefix}__dsum").alias(f"{prefix}__dsum"),
-        F.sum(f"{prefix}__dn").alias(f"{prefix}__dn"),
+        F.try_sum(f"{prefix}__dsum").alias(f"{prefix}__dsum"),
+        F.when(F.try_sum(f"{prefix}__dsum").isNull(), 0).otherwise(F.sum(f"{prefix}__dn")).alias(f"{prefix}__dn"),
         F.sum(f"{prefix}__fsum").alias(f"{prefix}__fsum"),
         F.sum(f"{prefix}__n").alias(f"{prefix}__n"),
         F.bool_or(f"{prefix}__nan").alias(f"{prefix}__nan"),
