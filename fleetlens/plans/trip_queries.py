@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import cleaning, profiling, reports, statistics, synth
+from fleetlens.operators.dependencies import keys_and_dependencies
 from fleetlens.operators.events import encode_events
 from fleetlens.plans.sql_parts import (
     CLEAN_CTE, DURATION_SQL, TRIP_COLUMNS_SQL, VALID_SQL, exact_mean_sql, exact_sum_sql, ratio_sql,
@@ -451,3 +452,8 @@ FROM clean GROUP BY ROLLUP (CAST(timezone('UTC', pickup_datetime) AS DATE), pick
 def revenue_rollup_by_day_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and trips per pickup zone of the clean trips, with per-day and overall subtotals."""
     return reports.revenue_rollup_by_day_zone(_clean(spark, data_dir))
+
+
+def trip_keys_and_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw trip columns identify a trip, and which follow from others, with at most 1% exceptions."""
+    return keys_and_dependencies(read_trip_records(spark, data_dir))
