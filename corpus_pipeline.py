@@ -19,14 +19,21 @@ from fleetlens.session import scratch_dir
 from fleetlens.sources.tables import table_path
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Whole rows travel to Python and back with their texts: 8 MB at a time keeps a task's memory low."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the classifier chain finds toxic; all stay if there was nothing to learn from."""
+    _in_small_batches(spark)
     found = toxicity(docs, queries.labelled_categories(spark, sf_dir), queries.CATEGORIES)
     return docs.withColumn("_found", found).where(F.col("_found.toxic").isNull() | (F.col("_found.toxic") <= TOXIC_FROM)).drop("_found")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that an earlier document has; a document without any text left goes too."""
+    _in_small_batches(spark)
     shortened = drop_repeated_lines(docs).where("n_dropped = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
     return shortened.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
@@ -37,6 +44,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by a number of their own, as ids can repeat or be missing; a
     document without an id is kept if no other of its group has one.
     """
+    _in_small_batches(spark)
     path = scratch_dir(spark, "numbered")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
@@ -55,6 +63,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents into training sequences of 2,048 tokens."""
+    _in_small_batches(spark)
     return pack_documents(docs, queries.tokenizer("word_bpe_49k.json"))
 
 
