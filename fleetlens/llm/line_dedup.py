@@ -143,6 +143,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
                 rows.append((text, len(lines), 0))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
+    # Marked as not deterministic, it runs once a row also when the result is filtered.
+    shorten = shorten.asNondeterministic()
     joined = docs.join(drops, F.col("doc_id").cast("bigint") == drops["_owner"], "left")
     done = joined.withColumn("_done", shorten(F.col("text").cast("string"), F.col("_keys")))
     columns = [F.col("_done.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
