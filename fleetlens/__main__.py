@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fleetlens.plans import csv_queries, message_queries, trip_jobs, trip_queries
+from fleetlens.plans import combined_queries, csv_queries, fleet_queries, message_queries, trip_jobs, trip_queries, watch_queries
 from fleetlens.plans.batch_job import run_batch
 from fleetlens.session import ensure_utc
 from fleetlens.sources.sinks import read_kafka
@@ -23,7 +23,7 @@ from fleetlens.streaming import jobs
 
 
 def _query(name: str):
-    for module in (trip_queries, trip_jobs, message_queries, csv_queries):
+    for module in (trip_queries, trip_jobs, message_queries, csv_queries, combined_queries, fleet_queries, watch_queries):
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
             return fn

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import cleaning, fleet, summaries
+from fleetlens.operators import cleaning, communities, fleet, summaries
 from fleetlens.session import ensure_utc, scratch_dir
 from fleetlens.sources.sinks import write_partitions
 from fleetlens.sources.tables import read_trip_records, table_path
@@ -41,3 +41,8 @@ def vehicles_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_trip_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences of pickup zones that at least 5% of all vehicle days pass through."""
     return fleet.trip_chains(_vehicle_trips(spark, data_dir))
+
+
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones grouped by the trips that they exchange, to draw service areas."""
+    return communities.zone_communities(communities.exchanged_trips(cleaning.clean_trips(read_trip_records(spark, data_dir))))
