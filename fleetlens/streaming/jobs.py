@@ -52,7 +52,7 @@ def start_to_parquet(df: DataFrame, name: str, path: str, checkpoint: str, mode:
                             path=path, partition_by=partition_by)
     if mode == "complete":
         return write_stream_batches(df, name, overwrite_each_batch(path), "complete", checkpoint, trigger)
-    raise ValueError(f"no Parquet sink for output mode {mode!r}; use a merge job for 'update'")
+    raise ValueError(f"no Parquet sink for output mode {mode!r}; store changes for 'update'")
 
 
 def run_stream(messages: DataFrame, out_root: str, checkpoint_root: str,
