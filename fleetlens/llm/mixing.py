@@ -88,7 +88,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "mix")
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     order = F.xxhash64(F.col("doc_id"))
-    sized = docs.drop(*_ADDED).withColumns({"size": words, "key": group_key("source"), "_order": order, "bucket": F.pmod(order, F.lit(_BUCKETS))})
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in _ADDED)).alias("row")
+    sized = docs.select(row, "doc_id", "source", words.alias("size"), group_key("source").alias("key"), order.alias("_order"),
+                        F.pmod(order, F.lit(_BUCKETS)).alias("bucket"))
 
     # How many documents each source has of each size, by bucket: all that planning needs.
     sized.groupBy("key", "size", "bucket").agg(F.first("source").alias("source"), F.count("*").alias("n")).write.parquet(f"{path}/buckets")
@@ -123,4 +125,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     nth = F.row_number().over(Window.partitionBy("key", "size", "bucket").orderBy("_order", "doc_id"))
     return (sized.join(quotas, ["key", "size", "bucket"]).withColumn("_nth", nth)
             .withColumn("copies", F.col("_each") + (F.col("_nth") <= F.col("_more")).cast("bigint"))
-            .select(*(c for c in docs.columns if c not in _ADDED), *_ADDED))
+            .select("row.*", *_ADDED))
