@@ -28,7 +28,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drops documents that the classifier chain finds toxic; all stay if there was nothing to learn from."""
     _in_small_batches(spark)
     found = toxicity(docs, queries.labelled_categories(spark, sf_dir), queries.CATEGORIES)
-    return docs.withColumn("_found", found).where(F.col("_found.toxic").isNull() | (F.col("_found.toxic") <= TOXIC_FROM)).drop("_found")
+    scored = docs.select(F.struct("*").alias("document"), found["toxic"].alias("toxic"))
+    return scored.where(F.col("toxic").isNull() | (F.col("toxic") <= TOXIC_FROM)).select("document.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,19 +47,20 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     _in_small_batches(spark)
     path = scratch_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("doc_id", F.col("document.doc_id"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "document.text"), shingle_words=3, max_distance=2)
     groups = found.select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    return rows.join(first.select("first._row"), "_row", "left_semi").select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops documents so that sources reach their target weights."""
     mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    copies = F.array_repeat(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), F.col("copies").cast("int"))
+    return mixed.select(F.inline(copies))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
