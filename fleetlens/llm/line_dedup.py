@@ -145,8 +145,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
 
     # Marked as not deterministic, it runs once a row also when the result is filtered.
     shorten = shorten.asNondeterministic()
-    named = docs.select(F.struct("*").alias("_document"), F.col("doc_id").cast("bigint").alias("_doc_id"), F.col("text").cast("string").alias("_text"))
-    done = named.join(drops, F.col("_doc_id") == F.col("_owner"), "left").select("_document", shorten("_text", "_keys").alias("_done"))
+    named = docs.select(F.struct("*").alias("_document"), F.col("doc_id").cast("bigint").alias("_doc_id"))
+    done = named.join(drops, F.col("_doc_id") == F.col("_owner"), "left").select(
+        "_document", shorten(F.col("_document.text").cast("string"), F.col("_keys")).alias("_done"))
     columns = [F.col("_done.text").alias("text") if c == "text" else F.col(f"_document.`{c}`") for c in docs.columns
                if c not in ("n_lines", "n_dropped")]
     return done.select(*columns, "_done.n_lines", "_done.n_dropped")
