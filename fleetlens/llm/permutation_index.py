@@ -62,19 +62,33 @@ def _ranks(unit: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :depth]
 
 
+def _spread_out(unit: np.ndarray, n: int) -> np.ndarray:
+    """``n`` of the vectors, each the farthest from those chosen before it.
+
+    Drawn at random, many pivots would come from one large group of near copies and tell
+    other vectors apart poorly.
+    """
+    chosen, nearest = [0], unit @ unit[0]
+    while len(chosen) < min(n, len(unit)):
+        chosen.append(int(np.argmin(nearest)))
+        nearest = np.maximum(nearest, unit @ unit[chosen[-1]])
+    return unit[chosen]
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = 256, depth: int = 64,
                        candidates: int = 768, shard_rows: int = 8192, query_rows: int = 2048) -> DataFrame:
     """Finds about the ``k`` nearest vectors, by cosine, of every query.
 
-    ``n_pivots`` vectors serve as pivots, and a vector is represented by the order of its
+    ``n_pivots`` vectors, far from each other, serve as pivots, and a vector is represented by the order of its
     ``depth`` nearest ones.  The index lies in shards of about ``shard_rows`` vectors.
     A shard posts each vector under its nearest pivots, with their ranks.  A query reads
     the postings of its own nearest pivots only, which gives the footrule distance between
-    the two orders.  Vectors with the ``candidates`` nearest orders of each shard are compared exactly.
+    the two orders.  Vectors with the nearest orders of each shard are compared exactly.
 
-    However many copies a vector has, it is indexed once and its ``vec_id`` are listed after the
-    comparison.  Vectors of one direction share an order.  So neither takes the
-    places of other candidates.
+    ``candidates`` counts places, not vectors: all orders that begin with the same two pivots
+    share one place, and ties are all taken.  However many copies a vector has, it is indexed
+    once and its ``vec_id`` are listed after the comparison.  So neither copies nor slightly
+    different vectors push out other candidates.
 
     Both inputs need ``vec_id`` and ``embedding``; a query's own ``vec_id`` is never among
     its results.  See ``usable_vectors`` for what takes no part.  Returns ``query_id``,
@@ -86,11 +100,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, n_piv
     distinct.write.parquet(path)
     distinct = spark.read.schema(distinct.schema).parquet(path).withColumn("vec_id", F.col("ids")[0])
     n = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()
+    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * n_pivots).collect()
     if not sample:
         return distinct.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)
     pivots = np.array([row["embedding"] for row in sample], np.float64)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = _spread_out(pivots / np.linalg.norm(pivots, axis=1, keepdims=True), n_pivots)
     depth = min(depth, len(pivots))
     queries = queries.where(F.size("embedding") == pivots.shape[1]).select("vec_id", "embedding")
     queries = usable_vectors(queries)
@@ -106,6 +120,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, n_piv
             x, q = _matrix(shard, "embedding"), _matrix(block, "embedding")
             x_norm, q_norm = np.linalg.norm(x, axis=1), np.linalg.norm(q, axis=1)
             near, order_of = np.unique(_ranks(x / x_norm[:, None], pivots, depth), axis=0, return_inverse=True)
+            _, start_of, alike = np.unique(np.sort(near[:, :2], axis=1), axis=0, return_inverse=True, return_counts=True)
+            places = 1 / alike[start_of.ravel()]
             order = np.argsort(near, axis=None, kind="stable")
             ends = np.cumsum(np.bincount(near.ravel(), minlength=len(pivots)))
             postings = [(at // depth, at % depth) for at in np.split(order, ends[:-1])]
@@ -115,10 +131,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, n_piv
                 for rank, pivot in enumerate(own):
                     posted, ranks = postings[pivot]
                     saved[posted] += depth - np.maximum(ranks, rank)
-                chosen = np.ones(len(near), bool)
-                if len(near) > candidates + 1:  # one more, as the query itself may be among them
-                    chosen[np.argpartition(-saved, candidates + 1)[candidates + 1:]] = False
-                best = np.flatnonzero(chosen[order_of] & ((first != query_id) | (n_ids > 1)))
+                taken = np.cumsum(np.bincount(saved, places)[::-1])  # places by falling saving
+                least = len(taken) - 1 - np.searchsorted(taken, candidates + 1)  # one more, as the query itself may be among them
+                best = np.flatnonzero((saved >= least)[order_of] & ((first != query_id) | (n_ids > 1)))
                 score = x[best] @ vector / (x_norm[best] * norm)
                 top = np.lexsort((first[best], -score))[:k + 1]
                 if len(top):

@@ -123,3 +123,17 @@ def test_a_third_of_the_rows_in_one_direction_hide_no_neighbours(spark, longer):
         if q % 3 == 0 and not longer:
             assert [v for v, _ in ranked] == [v for v in range(0, 18, 3) if v != q][:5]
     assert hits >= 0.9 * 5 * len(found)
+
+
+def test_half_of_the_rows_nearly_alike_hide_no_neighbours(spark):
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(4000, 24))
+    x[::2] = x[0] + 0.1 * draw.normal(size=(2000, 24))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 IN (1, 2)"), shard_rows=2000, candidates=200).collect()
+    unit, hits = x / np.linalg.norm(x, axis=1, keepdims=True), [0, 0]
+    for r in found:
+        score = unit @ unit[r.query_id]
+        score[r.query_id] = -2
+        hits[r.query_id % 2] += r.score > np.sort(score)[-5] - 1e-9
+    assert min(hits) >= 0.9 * 5 * 80
