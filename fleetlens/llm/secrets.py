@@ -27,7 +27,7 @@ _PEM = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----{_LINE_END}+((?:[A-Za-
                   rf"([A-Za-z0-9+/=]+(?:{_LINE_END}+[A-Za-z0-9+/=]+)*){_LINE_END}*-----END")
 #: Object identifiers of password-based encryption, up to their last number.
 _ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
-_SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+_TOKEN_PART = re.compile(r"[A-Za-z0-9_-]+")
 
 
 def _decode64(text: str) -> bytes | None:
@@ -104,6 +104,23 @@ def _is_signed_token(header: str, payload: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def _signed_tokens(run: str) -> list[tuple[int, int]]:
+    """Where signed tokens start and end: a header from its ``eyJ`` on, claims and a signature, joined by dots.
+
+    Each part is looked at twice at most, so the time grows with the length only.
+    """
+    parts, found, end = [m.span() for m in _TOKEN_PART.finditer(run)], [], 0
+    for i, ((start, dot), (body, last)) in enumerate(zip(parts, parts[1:])):
+        if start < end or body != dot + 1 or run[dot] != "." or run[last: last + 1] != ".":
+            continue
+        header = run.find("eyJ", start, dot - 1)
+        if header >= 0 and _is_signed_token(run[header:dot], run[body:last]):
+            signature = parts[i + 2] if i + 2 < len(parts) else (0, 0)
+            end = signature[1] if signature[0] == last + 1 else last + 1
+            found.append((header, end))
+    return found
+
+
 def spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text, in order; positions count code points."""
     found = []
@@ -116,7 +133,7 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
         found += [("access", start + m.start(), start + m.end()) for m in _ACCESS.finditer(part) if len(m[0]) >= 18]
         found += [("hex", start + m.start(), start + m.end()) for m in _HEX.finditer(part)]
         if len(part) >= 36:
-            found += [("signed", start + m.start(), start + m.end()) for m in _SIGNED.finditer(part) if _is_signed_token(m[1], m[2])]
+            found += [("signed", start + first, start + end) for first, end in _signed_tokens(part)]
             found += [("key", start + m.start(), start + m.end()) for m in _HEX_KEY.finditer(part) if _is_private_key(bytes.fromhex(m[0]))]
             found += [("key", start + m.start(), start + m.end()) for m in _BASE64_KEY.finditer(part) if _is_private_key(_decode64(m[0]))]
     if "-----BEGIN" in text:
