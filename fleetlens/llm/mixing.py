@@ -71,14 +71,45 @@ def _rate(max_repeats: int):
     return F.least(F.lit(float(max_repeats)), F.exp(F.least(F.lit(50.0), F.col("tilt") * F.col("size") / F.col("scale"))))
 
 
+def whole_copies(sizes: DataFrame, path: str, max_repeats: int) -> DataFrame:
+    """Turns the ``ideal`` copies of each source's documents of a size into a whole number, ``total``.
+
+    From the longest documents to the shortest, the running total of copies is rounded, so
+    a source's words miss their target by half its longest document at most.  What is
+    missing then is made up by a few copies more or less of one size in each doubling
+    of sizes, again from the longest down.
+    """
+    spark, longest_first = sizes.sparkSession, Window.partitionBy("key").orderBy(F.desc("size"))
+    until = sizes.withColumn("until", F.round(F.sum("ideal").over(longest_first.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"))
+    copies = F.col("until") - F.coalesce(F.lag("until").over(longest_first), F.lit(0))
+    (until.withColumn("copies", F.when(F.col("size") == 0, F.col("n")).otherwise(F.greatest(F.lit(0), F.least(max_repeats * F.col("n"), copies))))
+     .select("key", "size", "n", "target", "copies").write.parquet(f"{path}/rounded"))
+    rounded = spark.read.parquet(f"{path}/rounded")
+
+    some = rounded.where("size > 0").groupBy("key", F.floor(F.log2("size")).alias("doubling")).agg(
+        F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("words"),
+        F.max(F.struct("n", "size", "copies")).alias("usual"))
+    listed = some.groupBy("key").agg((F.first("target") - F.sum("words")).alias("owed"), F.sort_array(
+        F.collect_list(F.struct("usual.size", "usual.n", "usual.copies")), asc=False).alias("usual"))
+
+    def settle(done, row):
+        change = F.greatest(-row["copies"], F.least(max_repeats * row["n"] - row["copies"], F.round(done["owed"] / row["size"]).cast("bigint")))
+        return F.struct((done["owed"] - change * row["size"]).alias("owed"),
+                        F.concat(done["changes"], F.array(F.struct(row["size"].alias("size"), change.alias("change")))).alias("changes"))
+
+    start = F.struct(F.col("owed").cast("double").alias("owed"), F.array().cast("array<struct<size: bigint, change: bigint>>").alias("changes"))
+    changes = listed.select("key", F.explode(F.aggregate("usual", start, settle)["changes"]).alias("c")).select("key", "c.*")
+    return rounded.join(changes, ["key", "size"], "left").select(
+        "key", "size", F.col("n").alias("all"), (F.col("copies") + F.coalesce("change", F.lit(0))).alias("total"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """Decides how many copies of each document a mix takes, so that sources reach their target weights.
 
     A document's size is its number of words.  See ``source_targets`` for the targets.
     Documents of a source are taken at rates that are exponential in their size, at most
-    ``max_repeats`` (see ``_balance``).  Rates become whole copies from the longest
-    documents to the shortest, each size making up for what longer ones took too much or
-    too little, so a source's words end within about a short document of the target.
+    ``max_repeats`` (see ``_balance``).  Rates become whole copies in such a way that a
+    source's words end within about a short document of the target (see ``whole_copies``).
     Among documents of one size, a hash of ``doc_id`` decides which get a copy more.
 
     Returns the documents with ``size``, ``source_size``, ``target`` (both of the source)
@@ -103,18 +134,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
 
     tilted = sizes.join(_balance(sizes, path, max_repeats), "key", "left")
     ideal = F.when(F.col("size") > 0, F.col("n") * _rate(max_repeats)).otherwise(F.col("n").cast("double"))
-    listed = tilted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "n", ideal.alias("ideal"))), asc=False).alias("sizes"))
-
-    def take(done, row):
-        """Whole copies for one size, given the words that longer documents still owe."""
-        owed = done["owed"] + row["ideal"] * row["size"]
-        copies = F.when(row["size"] == 0, row["n"]).otherwise(F.greatest(F.lit(0), F.least(max_repeats * row["n"], F.round(owed / row["size"]).cast("bigint"))))
-        return F.struct((owed - copies * row["size"]).alias("owed"),
-                        F.concat(done["plan"], F.array(F.struct(row["size"].alias("size"), row["n"].alias("n"), copies.alias("total")))).alias("plan"))
-
-    nothing = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<size: bigint, n: bigint, total: bigint>>").alias("plan"))
-    listed.select("key", F.explode(F.aggregate("sizes", nothing, take)["plan"]).alias("p")).select("key", "p.*").write.parquet(f"{path}/plan")
-    plan = spark.read.parquet(f"{path}/plan").withColumnRenamed("n", "all")
+    whole_copies(tilted.withColumn("ideal", ideal), path, max_repeats).write.parquet(f"{path}/plan")
+    plan = spark.read.parquet(f"{path}/plan")
 
     # Each bucket's part of the documents that get a copy more than the others of their size.
     earlier = F.coalesce(F.sum("n").over(Window.partitionBy("key", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
