@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -13,6 +14,8 @@ from fleetlens.llm.groups import group_key
 from fleetlens.session import scratch_dir
 
 _BLANK = r"[\x20\x09-\x0D]"
+#: Rows per group that may be broadcast; each holds some 20 numbers.
+_FEW_GROUPS = 100_000
 
 #: Statistics that outliers are sought in, and the spread that each may have even where most texts are alike.
 FEATURES = {"word_length": 0.2, "symbols": 0.5, "repeated_lines": 0.12, "repeated_words": 0.15}
@@ -60,13 +63,33 @@ def _features() -> list[Column]:
             F.col("n_repeat_words") / words]
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """For each group the mean, and the Cholesky factor of the covariance with each feature's least spread added."""
+def _chi_square(x: float, freedom: int) -> float:
+    """The share of a chi-square distribution of even ``freedom`` below x."""
+    return 1 - math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(freedom // 2))
+
+
+def _core_scale(core: float) -> float:
+    """How much larger the variance of normal data is than that of its ``core`` share nearest to the mean."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_square(middle, len(FEATURES)) < core else (low, middle)
+    return core / _chi_square(low, len(FEATURES) + 2)
+
+
+def _with_groups(texts: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins stored rows per group to the texts; while they are few they go to the texts, so no group gathers in one task."""
+    few = groups.limit(_FEW_GROUPS + 1).count() <= _FEW_GROUPS
+    return texts.join(F.broadcast(groups) if few else groups, "group", how)
+
+
+def _spread(rows: DataFrame, scale: float) -> DataFrame:
+    """For each group the mean, and the Cholesky factor of the scaled covariance with each feature's least spread added."""
     names, floors = list(FEATURES), list(FEATURES.values())
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     found = rows.groupBy("group", "start").agg(
         *(F.avg(f"x{i}").alias(f"m{i}") for i in range(len(names))),
-        *((F.covar_pop(f"x{i}", f"x{j}") + (floors[i] ** 2 if i == j else 0)).alias(f"s{j}{i}") for i, j in pairs))
+        *((scale * F.covar_pop(f"x{i}", f"x{j}") + (floors[i] ** 2 if i == j else 0)).alias(f"s{j}{i}") for i, j in pairs))
     for i, j in pairs:  # column i of the factor, from the diagonal down
         rest = reduce(lambda total, k: total - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(i), F.col(f"s{j}{i}"))
         found = found.withColumn(f"l{j}{i}", F.sqrt(rest) if i == j else rest / F.col(f"l{i}{i}"))
@@ -91,7 +114,8 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float =
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeated`` of them in
     repeated three-word windows.  The other texts of each ``lang`` and ``source`` (null is
     a value too) give a robust mean and covariance of ``FEATURES``: those of the ``core``
-    share of texts that are nearest to each other, so outliers don't shape them.  They are
+    share of texts that are nearest to each other, so outliers don't shape them, with the
+    covariance scaled up to what all texts would have if they were normal.  They are
     sought from two starts, the medians and the lower quartiles, by ``steps`` rounds that
     each keep the nearest texts of the last estimate.  The smaller determinant wins.
     ``kept`` is false beyond a squared Mahalanobis distance of ``max_distance``, which one
@@ -120,13 +144,13 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float =
         estimate.write.parquet(f"{path}/estimate-{step}")
         estimate = spark.read.parquet(f"{path}/estimate-{step}")
         if step < steps:
-            far = judged.join(estimate, "group").select("group", "start", *(f"x{i}" for i in range(len(FEATURES))), _distance().alias("d"))
-            # Stored with the estimate: a small table whose size Spark knows, so that no group's texts are shuffled together.
+            far = _with_groups(judged, estimate).select("group", "start", *(f"x{i}" for i in range(len(FEATURES))), _distance().alias("d"))
             limit = far.groupBy("group", "start").agg(F.percentile_approx("d", core, 1000).alias("limit"))
             estimate.join(limit, ["group", "start"]).write.parquet(f"{path}/limit-{step}")
-            near = judged.join(spark.read.parquet(f"{path}/limit-{step}"), "group").where(_distance() <= F.col("limit"))
-            estimate = _spread(near)
+            near = _with_groups(judged, spark.read.parquet(f"{path}/limit-{step}")).where(_distance() <= F.col("limit"))
+            estimate = _spread(near, _core_scale(core))
     best = estimate.groupBy("group").agg(F.min_by(F.struct(*(c for c in estimate.columns if c != "group")), F.struct("size", "start")).alias("best")).select("group", "best.*")
-    done = texts.join(best, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    best.write.parquet(f"{path}/best")
+    done = _with_groups(texts, spark.read.parquet(f"{path}/best"), "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     return done.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)).alias("kept"), "distance")

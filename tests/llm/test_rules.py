@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.licenses import KNOWN_TEXTS, find_licenses
-from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.mixing import mix_sources, whole_copies
 from fleetlens.llm.quality import quality_verdicts
 from fleetlens.llm.secrets import secrets, spans
 from fleetlens.llm.toxicity import toxicity
@@ -76,6 +76,28 @@ def test_private_keys_in_other_wrappings():
     assert "key" not in dict(found(f"-----BEGIN RSA PRIVATE KEY-----\n{cipher}\n-----END RSA PRIVATE KEY-----"))
 
 
+def test_patterns_equal_plain_expressions_on_random_texts():
+    # Made-up pieces of credentials in random order.
+    plain = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 1, 12),
+             "access": (r"AKIA[A-Z0-9]+", 0, 0, 18), "hex": (r"[0-9a-f]+", 0, 0, 16)}
+    pieces = ["password", "Secret", "api_key", "TOKEN", "AKIA", "ABCDEFGH", "01234567", "abcdef", "=", ": ", '"', "'", " ", ".", "é", "\n", "eyJ", "xyz/+"]
+    draw = np.random.default_rng(5)
+    for _ in range(3000):
+        text = "".join(draw.choice(pieces, 30))
+        for kind, (pattern, flags, part, least) in plain.items():
+            expected = [m.span() for m in re.finditer(pattern, text, flags) if len(m[part]) >= least]
+            assert [(a, b) for k, a, b in spans(text) if k == kind] == expected
+
+
+def test_signed_tokens_within_dotted_runs():
+    # Made-up tokens without any real claims.
+    head, body = (base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=") for x in ({"alg": "none"}, {"sub": "test"}))
+    token = f"{head}.{body}."
+    assert found(f"a.{token}sig.{token}") == [("signed", token + "sig"), ("signed", token)]
+    assert found(f"eyJx.{token}") == [("signed", token)]
+    assert found("eyJ" * 1_700_000) == []  # 5 MB: ends at once only if parts aren't searched again and again
+
+
 def test_secrets_of_odd_texts(odd_docs, no_docs):
     assert all(r.found == [] for r in odd_docs.select(secrets("text").alias("found")).collect())
     assert no_docs.select(secrets("text")).count() == 0
@@ -164,6 +186,22 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_whole_copies_of_many_sizes_meet_the_target(spark, scratch):
+    draw = np.random.default_rng(10)
+    n, ideal = draw.integers(1, 4, 40_000), draw.uniform(0, 3, 40_000)
+    rows = [("a", size, int(k), float(k * rate)) for size, k, rate in zip(range(1, 40_001), n, ideal)]
+    target = sum(size * want for _, size, _, want in rows)
+    rows += [("b", 90_000, 1, 0.5), ("b", 7, 30_000, 15_000.0), ("b", 0, 4, 4.0)]
+    sizes = spark.createDataFrame(rows, "key string, size bigint, n bigint, ideal double").withColumn(
+        "target", F.when(F.col("key") == "a", target).otherwise(150_000.0))
+    found = whole_copies(sizes, scratch, 3).collect()
+    assert len(found) == len(rows) and all(0 <= r.total <= 3 * r["all"] for r in found)
+    taken = Counter()
+    for r in found:
+        taken[r.key] += r.size * r.total
+    assert abs(taken["a"] - target) <= 2 and abs(taken["b"] - 150_000) <= 4
+
+
 def test_toxic_texts_are_found_on_held_out_documents(spark, odd_docs, no_docs):
     # Made-up vocabulary: some words, and one stem with many endings, occur in toxic texts only.
     draw = np.random.default_rng(9)
