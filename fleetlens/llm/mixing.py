@@ -76,8 +76,8 @@ def whole_copies(sizes: DataFrame, path: str, max_repeats: int) -> DataFrame:
 
     From the longest documents to the shortest, the running total of copies is rounded, so
     a source's words miss their target by half its longest document at most.  What is
-    missing then is made up by a few copies more or less of one size in each doubling
-    of sizes, again from the longest down.
+    missing then is made up by a few copies more or less of one size in each quarter of a
+    doubling, again from the longest down.
     """
     spark, longest_first = sizes.sparkSession, Window.partitionBy("key").orderBy(F.desc("size"))
     until = sizes.withColumn("until", F.round(F.sum("ideal").over(longest_first.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"))
@@ -86,7 +86,7 @@ def whole_copies(sizes: DataFrame, path: str, max_repeats: int) -> DataFrame:
      .select("key", "size", "n", "target", "copies").write.parquet(f"{path}/rounded"))
     rounded = spark.read.parquet(f"{path}/rounded")
 
-    some = rounded.where("size > 0").groupBy("key", F.floor(F.log2("size")).alias("doubling")).agg(
+    some = rounded.where("size > 0").groupBy("key", F.floor(4 * F.log2("size")).alias("step")).agg(
         F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("words"),
         F.max(F.struct("n", "size", "copies")).alias("usual"))
     listed = some.groupBy("key").agg((F.first("target") - F.sum("words")).alias("owed"), F.sort_array(
