@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import scratch_dir
+
 
 def fare_quantiles_exact(clean: DataFrame, by: str = "pickup_zone") -> DataFrame:
     """Exact median and 90th percentile of fares per group, linear interpolation.
@@ -35,17 +37,22 @@ def fare_quantiles_approx(clean: DataFrame, by: str = "pickup_zone", accuracy: i
 def zone_fare_outliers(clean: DataFrame, k: float = 5.0, by: str = "pickup_zone") -> DataFrame:
     """Trips whose fare lies more than ``k`` median absolute deviations from the zone median.
 
-    Two grouped aggregates (median, then median of absolute deviations) and two
-    joins back to the rows on the zone.  The per-zone tables hold one row per
-    zone; AQE turns those joins into broadcasts once it has seen their size.
+    Trips are never shuffled by zone, as one zone may hold very many of them.  The medians, and
+    then the medians of the deviations, are stored, a row per zone.  Spark knows the size of
+    such a table and sends it to the trips while it is small.
     """
-    rows = clean.select("trip_id", "pickup_datetime", by, "fare_amount")
-    medians = rows.groupBy(by).agg(F.percentile("fare_amount", 0.5).alias("zone_median_fare"))
-    with_median = rows.join(medians, rows[by].eqNullSafe(medians[by]), "inner").drop(medians[by])
-    mads = (with_median.groupBy(by)
-            .agg(F.percentile(F.abs(F.col("fare_amount") - F.col("zone_median_fare")), 0.5).alias("zone_mad")))
-    scored = (with_median.join(mads, with_median[by].eqNullSafe(mads[by]), "inner").drop(mads[by])
-              .where(F.col("zone_mad") > 0)
-              .withColumn("robust_score", (F.col("fare_amount") - F.col("zone_median_fare")) / F.col("zone_mad")))
+    path = scratch_dir(clean.sparkSession, "fare-outliers")
+    clean.select("trip_id", "pickup_datetime", by, "fare_amount").write.parquet(f"{path}/trips")  # read three times
+    rows = clean.sparkSession.read.parquet(f"{path}/trips")
+
+    def with_stored(trips: DataFrame, per_zone: DataFrame, name: str) -> DataFrame:
+        per_zone.withColumnRenamed(by, "_zone").write.parquet(f"{path}/{name}")
+        stored = clean.sparkSession.read.parquet(f"{path}/{name}")
+        return trips.join(stored, trips[by].eqNullSafe(stored["_zone"])).drop("_zone")
+
+    with_median = with_stored(rows, rows.groupBy(by).agg(F.percentile("fare_amount", 0.5).alias("zone_median_fare")), "medians")
+    away = F.col("fare_amount") - F.col("zone_median_fare")
+    mads = with_median.groupBy(by).agg(F.percentile(F.abs(away), 0.5).alias("zone_mad"))
+    scored = with_stored(with_median, mads, "deviations").where("zone_mad > 0").withColumn("robust_score", away / F.col("zone_mad"))
     return scored.where(F.abs("robust_score") > k).select(
         "trip_id", "pickup_datetime", by, "fare_amount", "zone_median_fare", "zone_mad", "robust_score")
