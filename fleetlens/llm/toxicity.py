@@ -151,7 +151,7 @@ def score(chain: list[LinearModel], categories: list[str]) -> Callable[..., Colu
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         used = set().union(*weights)
 
-        @lru_cache(200_000)
+        @lru_cache(60_000)
         def known(word: bytes) -> tuple[int, ...]:
             return tuple(t for t in traits(word) if t in used)
 
