@@ -20,8 +20,8 @@ from fleetlens.sources.tables import table_path
 
 
 def _in_small_batches(spark: SparkSession) -> None:
-    """Whole rows travel to Python and back with their texts: 8 MB at a time keeps a task's memory low."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+    """Whole rows travel to Python and back with their texts: 4 MB at a time keeps a task's memory low."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
