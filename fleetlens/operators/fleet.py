@@ -1,15 +1,52 @@
-"""What the vehicles' own trip logs show: vehicles under way, and chains of pickup zones."""
+"""What the vehicles' own trip logs show: working shifts, vehicles under way, and chains of pickup zones."""
 
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import normalized_label
 from fleetlens.functions.ordered import with_earlier
 
 _DAY_MICROS = 86_400_000_000
+_MINUTE_MICROS = 60_000_000
+
+
+def _fault() -> Column:
+    """Why a log row can't be placed in a shift; null for usable rows."""
+    missing = [F.when(F.col(c).isNull(), f"no {c}") for c in ("vehicle_id", "pickup_datetime", "dropoff_datetime")]
+    return F.coalesce(*missing, F.when(F.col("dropoff_datetime") < F.col("pickup_datetime"), "drop-off before pickup"))
+
+
+def unusable_trips(trips: DataFrame) -> DataFrame:
+    """The log rows that ``working_shifts`` leaves out, with the ``reason``."""
+    return trips.withColumn("reason", _fault()).where("reason IS NOT NULL")
+
+
+def working_shifts(trips: DataFrame, pause_minutes: int = 180) -> DataFrame:
+    """Each vehicle's working shifts: start, end, trips, and for how long and what share of it passengers were on board.
+
+    A shift begins at the first pickup, and at each pickup at least ``pause_minutes`` after all
+    drop-offs of earlier pickups.  Overlapping trips count once, as do rows with the same
+    pickup time.  Rows without vehicle or times, or that end before they start, are left out.
+
+    Uploads of one pickup are folded where they are read, so a vehicle's rows in the
+    window are bounded by the different pickup times of its log.
+    """
+    pickups = (trips.where(_fault().isNull()).groupBy("vehicle_id", F.unix_micros("pickup_datetime").alias("start"))
+               .agg(F.unix_micros(F.max("dropoff_datetime")).alias("end")))
+    vehicle = Window.partitionBy("vehicle_id").orderBy("start")
+    earlier = pickups.withColumn("busy_until", F.max("end").over(vehicle.rowsBetween(Window.unboundedPreceding, -1)))
+    begins = F.when(F.col("start") - F.col("busy_until") < pause_minutes * _MINUTE_MICROS, 0).otherwise(1)
+    occupied = F.greatest(F.lit(0), F.col("end") - F.greatest("start", "busy_until"))
+    shifts = (earlier.withColumn("shift", F.sum(begins).over(vehicle.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("vehicle_id", "shift").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("trips"),
+                                                  F.sum(occupied).alias("occupied")))
+    length = F.col("end") - F.col("start")
+    return shifts.select("vehicle_id", F.timestamp_micros("start").alias("shift_start"), F.timestamp_micros("end").alias("shift_end"), "trips",
+                         (F.col("occupied") / _MINUTE_MICROS).alias("occupied_minutes"),
+                         F.when(length > 0, F.col("occupied") / length).alias("occupied_share"))
 
 
 def vehicles_under_way(trips: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import cleaning, communities, fleet, summaries
+from fleetlens.plans.fleet_job import run_fleet
 from fleetlens.session import ensure_utc, scratch_dir
 from fleetlens.sources.sinks import write_partitions
 from fleetlens.sources.tables import read_trip_records, table_path
@@ -22,6 +23,24 @@ def zone_period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.weekly_figures(spark.read.parquet(path))
 
 
+FLEET_SHIFT_JOB_SQL = """
+WITH t AS (SELECT vehicle_id, pickup_datetime AS s, max(dropoff_datetime) AS e FROM vehicle_trips
+           WHERE vehicle_id IS NOT NULL AND dropoff_datetime >= pickup_datetime GROUP BY 1, 2),
+b AS (SELECT a.vehicle_id, a.s, a.e, max(o.e) AS until FROM t a LEFT JOIN t o ON o.vehicle_id = a.vehicle_id AND o.s < a.s GROUP BY 1, 2, 3),
+f AS (SELECT vehicle_id, s AS shift_start, lead(s) OVER (PARTITION BY vehicle_id ORDER BY s) AS next_start
+      FROM b WHERE until IS NULL OR s >= until + INTERVAL 3 HOUR),
+m AS (SELECT f.vehicle_id, shift_start, max(e) AS shift_end, count(*) AS trips,
+             sum(greatest(0, epoch_us(e) - greatest(epoch_us(s), coalesce(epoch_us(until), epoch_us(s))))) AS busy
+      FROM f JOIN b ON b.vehicle_id = f.vehicle_id AND s >= shift_start AND (next_start IS NULL OR s < next_start) GROUP BY 1, 2)
+SELECT vehicle_id, shift_start, shift_end, trips, busy / 6e7 AS occupied_minutes,
+       busy / nullif(epoch_us(shift_end) - epoch_us(shift_start), 0) AS occupied_share FROM m"""
+
+
+def fleet_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fleet job: sets unusable log rows aside, cuts the rest into working shifts and stores both."""
+    return run_fleet(_vehicle_trips(spark, data_dir), scratch_dir(spark, "fleet_shift_job"))
+
+
 VEHICLES_UNDER_WAY_SQL = """
 WITH t AS (SELECT DISTINCT vehicle_id, pickup_datetime AS s, dropoff_datetime AS e FROM vehicle_trips
            WHERE vehicle_id IS NOT NULL AND dropoff_datetime > pickup_datetime),

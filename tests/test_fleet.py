@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from fleetlens.operators import fleet, summaries
+from fleetlens.plans.fleet_job import run_fleet
 
 TRIP = "vehicle_id bigint, pickup_datetime timestamp, dropoff_datetime timestamp, pickup_zone string, dropoff_zone string"
 
@@ -32,9 +33,36 @@ def test_vehicles_under_way_at_every_minute(spark):
     assert [(m.replace(tzinfo=None) if m.tzinfo else m, n) for m, n in found] == changes and found[-1][1] == 0
 
 
+def test_shifts_equal_a_minute_by_minute_count(spark, tmp_path):
+    # Pickups every few hours: pauses just under, at and over the limit all occur.
+    rows = logs(4, 15, 5) + [(99, at(0), at(0), "A", "A"), (98, at(0), at(10), "A", "A"), (98, at(190), at(200), "A", "A"), (98, at(379), at(379), "A", "A")]
+    usable, want = [r for r in rows if None not in r[:3] and r[2] >= r[1]], {}
+    for vehicle in {r[0] for r in usable}:
+        own, shifts = [r[1:3] for r in usable if r[0] == vehicle], []
+        for start in sorted({s for s, _ in own}):
+            if all(start >= e + dt.timedelta(hours=3) for s, e in own if s < start):
+                shifts.append([])
+            shifts[-1].append(start)
+        for starts in shifts:
+            held = [(s, e) for s, e in own if s in starts]
+            end = max(e for _, e in held)
+            minutes = {s + dt.timedelta(minutes=m) for s, e in held for m in range(int((e - s).total_seconds()) // 60)}
+            length = (end - starts[0]).total_seconds() / 60
+            want[vehicle, starts[0]] = (end, len(starts), len(minutes), len(minutes) / length if length else None)
+    trips, path = spark.createDataFrame(rows, TRIP), str(tmp_path / "out")
+    for _ in range(2):  # the second run replaces the first one's output
+        found = run_fleet(trips, path).collect()
+    assert {(r.vehicle_id, r.shift_start.astimezone(dt.timezone.utc)): (r.shift_end.astimezone(dt.timezone.utc), *r[3:]) for r in found} == want
+    assert len(found) == len(want) and want[98, at(190)][1] == 2
+    aside = spark.read.parquet(f"{path}/set_aside")
+    assert aside.count() == len(rows) - len(usable)
+    assert {r.reason for r in aside.collect()} == {"no vehicle_id", "no pickup_datetime", "no dropoff_datetime", "drop-off before pickup"}
+
+
 def test_no_trips_no_moments(spark):
     assert fleet.vehicles_under_way(spark.createDataFrame([], TRIP)).count() == 0
     assert fleet.trip_chains(spark.createDataFrame([], TRIP)).count() == 0
+    assert fleet.working_shifts(spark.createDataFrame([], TRIP)).count() == 0
 
 
 def test_chains_equal_a_full_count(spark):
