@@ -84,7 +84,13 @@ def _repeat_filter(docs: DataFrame, min_chars: int, filter_bits: int) -> np.ndar
     return bits.reshape(-1)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = 25) -> DataFrame:
+def filter_size(texts: DataFrame, least: int = 20, most: int = 28) -> int:
+    """The power of two that gives about 8 to 16 filter bits for each line of the texts, within ``least`` and ``most``."""
+    lines = texts.agg(F.sum(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 0
+    return min(most, max(least, (8 * lines).bit_length()))
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int | None = None) -> DataFrame:
     """Drops each line that an earlier document has too; documents are ordered by ``doc_id``.
 
     Lines are compared without white space around them and with A-Z in lower case; keys
@@ -92,9 +98,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
     that it is the first to have.
 
     Two Bloom filters of ``2 ** filter_bits`` bits tell which keys may be in several
-    documents.  Only those are shuffled, as 128-bit digests, and confirmed.  The filters'
-    size bounds what is broadcast and never changes the result.  About 8 bits for each
-    distinct line keep false suspects rare; with fewer, more keys are shuffled.
+    documents.  Only those are shuffled, as 128-bit digests, and confirmed.  By default the
+    filters grow with the number of lines up to 32 MB each, which bounds what is broadcast
+    (see ``filter_size``).  With more lines than that serves, more keys are shuffled; the
+    result never depends on the size.
 
     Returns the documents with ``text`` shortened and with ``n_lines`` (before) and
     ``n_dropped``, which replace columns of those names.  A null text is one empty line
@@ -103,6 +110,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
     """
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "lines")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("text").cast("string"), F.col("doc_id").cast("bigint"))
+    filter_bits = filter_size(texts) if filter_bits is None else filter_bits
     shared = spark.sparkContext.broadcast(_repeat_filter(texts.select("text"), min_chars, filter_bits))
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

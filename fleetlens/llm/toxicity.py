@@ -123,12 +123,14 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_texts:
     """Fits the chain on at most ``max_texts`` labelled documents, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each of the ``categories``, in the chain's
-    order.  Rows with a null there aren't used.
+    order.  Rows with a null there, or for documents that are not among ``docs``, aren't used.
     """
     order = F.xxhash64("doc_id")
-    sample = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna().orderBy(order, "doc_id").limit(max_texts)
+    known = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = known.orderBy(order, "doc_id").limit(max_texts)
     # At most max_texts rows of a few numbers: small enough to send to every task that scans the documents.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy(order, "doc_id").toPandas()
+    # The second limit holds where ids repeat.
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy(order, "doc_id", "text").limit(max_texts).toPandas()
     return fit_chain(rows["text"], rows[categories].to_numpy(np.int64).reshape(len(rows), len(categories)))
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetlens.llm.line_dedup import drop_repeated_lines
+from fleetlens.llm.line_dedup import drop_repeated_lines, filter_size
 from fleetlens.llm.permutation_index import nearest_neighbours
 from fleetlens.llm.simhash import covering_masks, fingerprint, near_duplicates
 
@@ -62,7 +62,7 @@ def expected_lines(rows):
     return {i: "\n".join(line for line in (text or "").split("\n") if len(k := key(line)) < 10 or first[k] in (i, last[k])) for i, text in rows}
 
 
-@pytest.mark.parametrize("filter_bits", [25, 3])
+@pytest.mark.parametrize("filter_bits", [None, 25, 3])
 def test_repeated_lines_go_whatever_the_filter(spark, odd_docs, no_docs, filter_bits):
     draw = random.Random(5)
     lines = [f"line number {n} of the test" for n in range(40)] + ["short", " Line number 3 of the TEST\r", ""]
@@ -74,6 +74,13 @@ def test_repeated_lines_go_whatever_the_filter(spark, odd_docs, no_docs, filter_
     assert drop_repeated_lines(no_docs, filter_bits=filter_bits).count() == 0
 
 
+def test_filters_grow_with_the_lines_up_to_a_bound(spark):
+    texts = spark.createDataFrame([("\n" * 99,), ("one",), ("",), (None,)], "text string")
+    assert filter_size(texts, least=1) == (8 * 102).bit_length()
+    assert filter_size(texts, least=12) == 12 and filter_size(texts, least=1, most=5) == 5
+    assert filter_size(texts.limit(0)) == 20
+
+
 def test_documents_without_an_id_keep_their_lines(spark):
     docs = spark.createDataFrame([(None, "a line in all of them"), (1, "a line in all of them"), (2, "a line in all of them")], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.n_dropped) for r in drop_repeated_lines(docs).collect()) == [(0, 0), (1, 0), (2, 1)]

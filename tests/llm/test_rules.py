@@ -13,7 +13,7 @@ from fleetlens.llm.licenses import KNOWN_TEXTS, find_licenses
 from fleetlens.llm.mixing import mix_sources, whole_copies
 from fleetlens.llm.quality import quality_verdicts
 from fleetlens.llm.secrets import secrets, spans
-from fleetlens.llm.toxicity import toxicity
+from fleetlens.llm.toxicity import toxicity, train
 
 
 def der(tag: int, content: bytes) -> bytes:
@@ -221,3 +221,10 @@ def test_toxic_texts_are_found_on_held_out_documents(spark, odd_docs, no_docs):
     unknown = odd_docs.select(toxicity(odd_docs, labels.limit(0), ["toxic"]).alias("p")).collect()
     assert {r.p.toxic for r in unknown} == {None}
     assert no_docs.select(toxicity(no_docs, labels, ["toxic"])).count() == 0
+
+
+def test_labels_of_absent_documents_use_up_no_places(spark):
+    docs = spark.createDataFrame([(i, "zounds" if i % 2 else "fine") for i in range(40)] * 2, "doc_id bigint, text string")
+    labels = spark.range(5000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model, = train(docs, labels, ["toxic"], max_texts=30)
+    assert model.learned and len(model.traits) > 0
