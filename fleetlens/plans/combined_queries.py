@@ -14,7 +14,7 @@ from fleetlens.plans.message_queries import DECODED_CTE, STREAM_DISTINCT_EVENTS_
 from fleetlens.plans.sql_parts import CLEAN_CTE, TRIP_COLUMNS_SQL, VALID_SQL, label_sql
 from fleetlens.schemas import TRIP_COLUMNS
 from fleetlens.session import scratch_dir, stream_session
-from fleetlens.sources.sinks import overwrite_each_batch, write_parquet, write_stream_batches
+from fleetlens.sources.sinks import read_result, store_result, write_parquet, write_stream_batches
 from fleetlens.sources.tables import read_trip_records, stream_trip_messages, table_path
 from fleetlens.streaming import analyses, jobs
 
@@ -144,15 +144,15 @@ FROM e JOIN top USING (window_start) GROUP BY 1, 2"""
 def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute the figures, busiest zone, demand peaks and anomalies of the stream, printed after each micro-batch."""
     root = scratch_dir(spark, "live_dashboard")
-    store = overwrite_each_batch(f"{root}/out")
+    store = store_result(f"{root}/out")
 
     def show(batch: DataFrame, batch_id: int) -> None:
         store(analyses.dashboard(batch), batch_id)
-        batch.sparkSession.read.parquet(f"{root}/out").orderBy(F.desc("window_start")).show(truncate=False)
+        read_result(batch.sparkSession, f"{root}/out").orderBy(F.desc("window_start")).show(truncate=False)
 
     zones = analyses.dashboard_zones(decode_events(stream_trip_messages(stream_session(spark), data_dir)))
     jobs.await_all([write_stream_batches(zones, "live_dashboard", show, "complete", f"{root}/checkpoint", jobs.AVAILABLE_NOW)])
-    return spark.read.parquet(f"{root}/out")
+    return read_result(spark, f"{root}/out")
 
 
 # --- demand and vehicles ------------------------------------------------------

@@ -59,7 +59,7 @@ def _run_stream(spark: SparkSession, name: str, build, mode: str, partition_by:
     q = jobs.start_to_parquet(build(stream_trip_messages(stream_session(spark), data_dir)), name, out, f"{root}/checkpoint", mode,
                               jobs.AVAILABLE_NOW, partition_by)
     jobs.await_all([q])
-    return spark.read.parquet(out)
+    return jobs.read_stored(spark, out, mode)
 
 
 # --- decoding and quarantine ------------------------------------------------
@@ -346,12 +346,12 @@ def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per sink with the number of rows it stored.
     """
     root = scratch_dir(spark, "monitor")
-    names = (*jobs.ANALYSES, "undecodable_messages")
+    modes = {name: mode for name, (_, mode) in jobs.ANALYSES.items()} | {"undecodable_messages": "append"}
     queries = jobs.run_stream(stream_trip_messages(stream_session(spark), data_dir), f"{root}/out", f"{root}/checkpoint",
                               tuple(jobs.ANALYSES), jobs.AVAILABLE_NOW, quarantine=True)
     jobs.await_all(queries)
-    parts = [spark.read.parquet(f"{root}/out/{n}").agg(F.count(F.lit(1)).alias("stored_rows"))
-             .select(F.lit(n).alias("analysis"), "stored_rows") for n in names]
+    parts = [jobs.read_stored(spark, f"{root}/out/{n}", mode).agg(F.count(F.lit(1)).alias("stored_rows"))
+             .select(F.lit(n).alias("analysis"), "stored_rows") for n, mode in modes.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

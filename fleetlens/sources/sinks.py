@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,13 +98,26 @@ def write_stream_batches(df: DataFrame, name: str, handler: Callable[[DataFrame,
     return writer.start()
 
 
-def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """Handler for ``complete`` output: each micro-batch replaces the stored result."""
+def store_result(path: str) -> Callable[[DataFrame, int], None]:
+    """Handler for ``complete`` output: each micro-batch replaces the result before the last.
+
+    Results go to two folders in turn, so :func:`read_result` finds the last whole one while
+    the next is written, and storage stays bounded.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        stamped = batch.withColumn("_written", F.lit(time.time_ns()))
+        stamped.write.mode("overwrite").parquet(f"{path}/{'odd' if batch_id % 2 else 'even'}")
     return handle
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole result stored by :func:`store_result`."""
+    whole = [f"{path}/{turn}" for turn in ("even", "odd") if path_exists(spark, f"{path}/{turn}/_SUCCESS")]
+    rows = spark.read.parquet(*whole)
+    newest = rows.agg(F.max("_written")).first()[0]
+    return rows.where(F.col("_written") == F.lit(newest)).drop("_written")
+
+
 def read_kafka(spark: SparkSession, servers: str = "localhost:9092", topic: str = TRIP_TOPIC,
                streaming: bool = True, **options) -> DataFrame:
     """Subscribes to one topic of a Kafka cluster (needs the spark-sql-kafka package).

@@ -2,7 +2,7 @@
 
 Sinks are chosen for exactly-once results after a restart:
 
-* ``complete`` output: each micro-batch replaces the stored result.
+* ``complete`` output: each micro-batch stores the whole result; ``sources.sinks.read_result`` reads the newest.
 * ``append`` output: Spark's file sink, whose commit log makes files appear only
   when a micro-batch commits and never twice.
 * ``update`` output: each micro-batch's changed rows become a partition of their own
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from fleetlens.operators.events import decode_events, undecodable_messages
 from fleetlens.operators.profiling import anomalous_trips
 from fleetlens.schemas import EVENT_SCHEMA
 from fleetlens.sources.changes import store_changes
-from fleetlens.sources.sinks import overwrite_each_batch, write_stream, write_stream_batches
+from fleetlens.sources.sinks import read_result, store_result, write_stream, write_stream_batches
 from fleetlens.streaming import analyses
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -51,10 +51,15 @@ def start_to_parquet(df: DataFrame, name: str, path: str, checkpoint: str, mode:
         return write_stream(df, name, fmt="parquet", mode="append", checkpoint=checkpoint, trigger=trigger,
                             path=path, partition_by=partition_by)
     if mode == "complete":
-        return write_stream_batches(df, name, overwrite_each_batch(path), "complete", checkpoint, trigger)
+        return write_stream_batches(df, name, store_result(path), "complete", checkpoint, trigger)
     raise ValueError(f"no Parquet sink for output mode {mode!r}; store changes for 'update'")
 
 
+def read_stored(spark: SparkSession, path: str, mode: str) -> DataFrame:
+    """What a query of output mode ``mode`` has stored through :func:`start_to_parquet`."""
+    return read_result(spark, path) if mode == "complete" else spark.read.parquet(path)
+
+
 def run_stream(messages: DataFrame, out_root: str, checkpoint_root: str,
                analyses_to_run: tuple[str, ...] = ("zone_statistics",), trigger: dict | None = None,
                quarantine: bool = False, sink: str = "parquet") -> list[StreamingQuery]:

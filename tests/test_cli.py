@@ -3,6 +3,7 @@
 import os
 
 from fleetlens.__main__ import main
+from fleetlens.sources.sinks import read_result
 
 
 def test_cli_batch_query_and_stream(spark, sf001, scratch, capsys):
@@ -13,5 +14,5 @@ def test_cli_batch_query_and_stream(spark, sf001, scratch, capsys):
     assert "pickup_zone" in capsys.readouterr().out
     assert main(["stream", "--files", sf001, "--pattern", "trip_messages.parquet", "--out", f"{scratch}/stream",
                  "--checkpoint", f"{scratch}/cp", "--analyses", "zone_statistics", "anomalies", "--available-now"]) == 0
-    rows = spark.read.parquet(f"{scratch}/stream/zone_statistics").count()
+    rows = read_result(spark, f"{scratch}/stream/zone_statistics").count()
     assert rows > 0 and spark.read.parquet(f"{scratch}/stream/undecodable_messages").count() > 0

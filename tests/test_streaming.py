@@ -53,7 +53,7 @@ def events_stream(spark, folder):
 def run(spark, df, name, out, checkpoint, mode):
     q = jobs.start_to_parquet(df, name, out, checkpoint, mode, jobs.AVAILABLE_NOW)
     jobs.await_all([q], 120)
-    return spark.read.parquet(out)
+    return jobs.read_stored(spark, out, mode)
 
 
 def collect(df, order):
