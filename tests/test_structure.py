@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -90,3 +91,14 @@ def test_keys_and_dependencies_equal_a_full_search(spark):
     for case in (rows + rows[:50], rows[:1], []):
         found = {tuple(r) for r in keys_and_dependencies(spark.createDataFrame(case, schema), 0.02).collect()}
         assert found == brute_dependencies(case, ["id", "zone", "area", "odd name", "same"], 0.02)
+
+
+def test_wide_tables_are_searched_in_time(spark):
+    draw, n = random.Random(4), 3000
+    rows = [(k // 2, draw.randint(0, 400), (k * 7) % 11, (k * 7) % 11 // 3 if k % 150 else None, *(draw.randint(0, m) for m in (2, 3, 5, 9, 14, 30))) for k in range(n)]
+    names = [f"c{i}" for i in range(len(rows[0]))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in names))
+    began = time.monotonic()
+    found = {tuple(r) for r in keys_and_dependencies(df).collect()}
+    assert time.monotonic() - began < 60
+    assert found == brute_dependencies(rows, names, 0.01)
