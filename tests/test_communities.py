@@ -30,3 +30,10 @@ def test_planted_communities_are_found_and_final(spark):
 
 def test_no_trips_no_communities(spark):
     assert zone_communities(exchanged_trips(spark.createDataFrame([("a", "a")], "pickup_zone string, dropoff_zone string"))).count() == 0
+
+
+def test_zones_are_not_broadcast(spark):
+    trips = spark.createDataFrame([("a", "b"), ("c", "d")] * 3, "pickup_zone string, dropoff_zone string")
+    found = zone_communities(exchanged_trips(trips))
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
