@@ -35,6 +35,19 @@ def test_trips_meet_their_events(spark):
     assert linkage.match_trips(spark.createDataFrame([], RECORD), spark.createDataFrame(events[:5], RECORD)).count() == 0
 
 
+def test_stored_pairs_grow_with_the_trips_not_with_their_square(spark, tmp_path, monkeypatch):
+    draw, start, stored = random.Random(7), dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc), []
+    for size in (1000, 4000):  # all in the same ten minutes
+        trips = [(n, start + dt.timedelta(seconds=draw.randint(0, 600)), draw.choice("ABCDEF"), draw.choice("ABCDEF"), draw.randint(1, 4),
+                  draw.choice(["card", "cash"]), draw.randint(0, 500) / 100, draw.randint(5, 90) / 10, float(draw.randint(4, 50))) for n in range(size)]
+        monkeypatch.setattr(linkage, "scratch_dir", lambda *_, size=size: str(tmp_path / str(size)))
+        rows = spark.createDataFrame(trips, RECORD)
+        found = linkage.match_trips(rows, rows).collect()
+        assert len(found) == size and all(r.trip_id == r.event_trip_id for r in found)
+        stored.append(spark.read.parquet(str(tmp_path / str(size) / "pairs")).count())
+    assert stored[1] <= 5 * stored[0] and stored[1] <= 2 * 4000
+
+
 def test_weights_tell_true_pairs_from_chance():
     draw = np.random.default_rng(1)
     true = draw.random(20_000) < 0.3
