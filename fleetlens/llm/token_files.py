@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, block_tok
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(shared.value).encode
+        encode_all = encoder(shared.value).encode_all
         file, start = TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
 
@@ -45,8 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, block_tok
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode_text(text.as_py())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1))):
                 doc_ids.append(doc_id)
                 texts.append(ids)
                 size += len(ids) // 4

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,6 +32,28 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_dir, name):
         assert encoder.encode(text) == ids.tobytes(), text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_at_once_have_the_ids_of_each(tokenizer_dir, name):
+    draw = random.Random(7)
+    texts = ["", None, *ODD_TEXTS, "", *("".join(draw.choices(SIGNS, k=draw.randint(0, 40))) for _ in range(5000)), "\n", "a", ""]
+    expected = [ids.tobytes() for ids in expected_ids(f"{tokenizer_dir}/{name}", texts)]
+    encoder = PieceEncoder(read_tokenizer(f"{tokenizer_dir}/{name}"))
+    for part_bytes, known_bytes in ((1, 100), (3000, 20_000), (1 << 20, 1 << 20)):  # small, so that it forgets
+        assert list(encoder.encode_all(pa.array(texts), part_bytes, known_bytes)) == expected
+    assert list(encoder.encode_all(pa.array(texts)[3:40])) == expected[3:40]
+    assert list(encoder.encode_all(pa.array([None, ""], pa.string()))) == [bytes(4)] * 2
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_repeated_pieces_are_encoded_once(tokenizer_dir, monkeypatch):
+    encoder, encoded = PieceEncoder(read_tokenizer(f"{tokenizer_dir}/byte_bpe_50k.json")), []
+    encode_piece = encoder._encode_piece
+    monkeypatch.setattr(encoder, "_encode_piece", lambda piece: encoded.append(piece) or encode_piece(piece))
+    texts = pa.array(["one two, two\nTwo été."] * 50)
+    assert len({*encoder.encode_all(texts, 200), *encoder.encode_all(texts)}) == 1
+    assert sorted(encoded) == sorted(["one", " two", ",", "\n", "Two", " été", "."])
+
+
 def test_simple8b_round_trip():
     draw = np.random.default_rng(1)
     cases = [[], [0], [2**60], [2**60 - 1, 2**64 - 1, 5], [1] * 59, [1] * 61, [0] * 500]
