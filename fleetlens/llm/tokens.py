@@ -132,7 +132,7 @@ class PieceEncoder:
             self._recent, self._older = _Pieces(self._find), self._recent
         return b"".join(map(self._recent.__getitem__, _PIECE.findall(text))) + end
 
-    def encode_all(self, texts: pa.StringArray, part_bytes: int = 4 << 20, known_bytes: int = 64 << 20) -> Iterator[bytes]:
+    def encode_all(self, texts: pa.StringArray, part_bytes: int = 8 << 20, known_bytes: int = 64 << 20) -> Iterator[bytes]:
         """What :meth:`encode` gives for each text, for many texts at a time.
 
         About ``part_bytes`` of text are cut at once, and only their distinct pieces are looked up.
